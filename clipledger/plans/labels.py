@@ -78,3 +78,28 @@ def approx_distinct_videos_job(spark: SparkSession, tables_dir: str) -> DataFram
 def limit_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Preview: any 10 rows of the activity report."""
     return _activity(spark, tables_dir).limit(10)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LABEL_NULL_PROFILE_SQL = """
+SELECT count(*) FILTER (WHERE program_title IS NULL) AS null_rows, count(*) AS total_rows,
+       CASE WHEN count(*) = 0 THEN NULL
+            ELSE count(*) FILTER (WHERE program_title IS NULL) / count(*) END AS null_ratio
+FROM activity_report
+"""
+
+LABEL_COUNTS_SQL = """
+SELECT program_title, count(*) AS count FROM activity_report
+WHERE program_title IS NOT NULL GROUP BY program_title
+"""
+
+CLASS_BALANCE_SQL = f"""
+SELECT count(*) AS classes, coalesce(sum(count), 0)::BIGINT AS labelled_rows,
+       min(count) AS min_count, max(count) AS max_count
+FROM ({LABEL_COUNTS_SQL})
+"""
+
+LABELS_RAREST_FIRST_SQL = LABEL_COUNTS_SQL
+
+DISTINCT_LABELS_SQL = "SELECT DISTINCT program_title FROM activity_report"

@@ -308,3 +308,122 @@ def landing_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_report_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_report_rows(_reports(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement states a job's result over the stored tables registered as
+# views under their table names; tests compare the Spark job against it.
+
+REVENUE_BY_VIDEO_SQL = f"""
+SELECT r.video_id, r.video_title, r.channel_id, v.cnts_cd,
+       sum(CAST(r.estimated_partner_revenue AS DOUBLE)) AS estimated_partner_revenue
+FROM revenue_report r JOIN video_catalog v
+  ON r.channel_id = v.channel_id AND r.video_id = v.video_id
+WHERE r.date BETWEEN DATE '{RANKING_FROM}' AND DATE '{RANKING_TO}'
+  AND r.channel_id = '{RANKING_CHANNEL}' AND v.cnts_cd = '{RANKING_CONTENT_CODE}'
+GROUP BY ALL
+"""
+
+REVENUE_BY_CHANNEL_MONTH_SQL = """
+SELECT channel_id, strftime(date, '%Y%m') AS month, count(*) AS rows,
+       sum(CAST(estimated_partner_revenue AS DOUBLE)) AS estimated_partner_revenue
+FROM revenue_report GROUP BY ALL
+"""
+
+ACTIVITY_BY_CHANNEL_MONTH_SQL = """
+SELECT channel_id, strftime(date, '%Y%m') AS month, sum(views)::BIGINT AS views,
+       sum(watch_time_minutes) AS watch_time_minutes, sum(likes)::BIGINT AS likes,
+       sum(comments)::BIGINT AS comments, sum(shares)::BIGINT AS shares
+FROM activity_report GROUP BY ALL
+"""
+
+NET_SUBSCRIBERS_BY_CHANNEL_DAY_SQL = """
+SELECT channel_id, date, sum(subscribers_gained)::BIGINT AS gained,
+       sum(subscribers_lost)::BIGINT AS lost,
+       (sum(subscribers_gained) - sum(subscribers_lost))::BIGINT AS net
+FROM activity_report GROUP BY ALL
+"""
+
+VIEWS_BY_PROGRAM_DAY_SQL = """
+SELECT program_title, date, sum(views)::BIGINT AS views, count(DISTINCT video_id) AS videos
+FROM activity_report WHERE program_title IS NOT NULL GROUP BY ALL
+"""
+
+DAILY_VIDEO_COUNTRY_REPORT_SQL = """
+WITH a AS (
+  SELECT date, channel_id, video_id, country_code, sum(views)::BIGINT AS views,
+         sum(likes)::BIGINT AS likes, sum(subscribers_gained)::BIGINT AS subscribers_gained,
+         sum(watch_time_minutes) AS watch_time_minutes
+  FROM activity_report GROUP BY ALL),
+r AS (
+  SELECT date, channel_id, video_id, country_code,
+         sum(CAST(estimated_partner_revenue AS DOUBLE)) AS estimated_partner_revenue,
+         sum(CAST(ad_impressions AS DOUBLE)) AS ad_impressions
+  FROM revenue_report GROUP BY ALL)
+SELECT coalesce(a.date, r.date) AS date, coalesce(a.channel_id, r.channel_id) AS channel_id,
+       coalesce(a.video_id, r.video_id) AS video_id,
+       coalesce(a.country_code, r.country_code) AS country_code,
+       a.views, a.likes, a.subscribers_gained, a.watch_time_minutes,
+       r.estimated_partner_revenue, r.ad_impressions
+FROM a FULL OUTER JOIN r
+  ON a.date IS NOT DISTINCT FROM r.date AND a.channel_id IS NOT DISTINCT FROM r.channel_id
+ AND a.video_id IS NOT DISTINCT FROM r.video_id
+ AND a.country_code IS NOT DISTINCT FROM r.country_code
+"""
+
+RETITLED_VIDEOS_SQL = """
+SELECT channel_id, video_id, count(DISTINCT video_title) AS titles,
+       min(date) AS first_date, max(date) AS last_date
+FROM revenue_report GROUP BY ALL HAVING count(DISTINCT video_title) >= 2
+"""
+
+REVENUE_WITHOUT_CATALOGUE_SQL = """
+SELECT r.channel_id, r.video_id, count(*) AS rows,
+       sum(CAST(r.estimated_partner_revenue AS DOUBLE)) AS estimated_partner_revenue,
+       coalesce(r.video_id IN (SELECT video_id FROM video_catalog WHERE video_id IS NOT NULL),
+                false) AS known_video
+FROM revenue_report r
+WHERE NOT EXISTS (SELECT 1 FROM video_catalog v
+                  WHERE v.channel_id = r.channel_id AND v.video_id = r.video_id)
+GROUP BY r.channel_id, r.video_id
+"""
+
+LABELLED_ROW_COUNTS_SQL = """
+SELECT 'video_catalog' AS table_name, count(*) AS rows FROM video_catalog
+UNION ALL SELECT 'catalog_snapshots', count(*) FROM catalog_snapshots
+UNION ALL SELECT 'activity_report', count(*) FROM activity_report
+UNION ALL SELECT 'revenue_report', count(*) FROM revenue_report
+UNION ALL SELECT 'demographics_report', count(*) FROM demographics_report
+UNION ALL SELECT 'demographics_changes', count(*) FROM demographics_changes
+"""
+
+LANDING_INVENTORY_SQL = """
+WITH f AS (
+  SELECT source_file, date FROM activity_report
+  UNION ALL SELECT source_file, date FROM revenue_report
+  UNION ALL SELECT source_file, date FROM demographics_report)
+SELECT source_file, regexp_extract(source_file, '^(.*)_[^_]*$', 1) AS feed,
+       CAST(regexp_extract(source_file, '_(\\d{4}-\\d{2}-\\d{2})\\.csv$', 1) AS DATE) AS report_day,
+       count(*) AS rows, count(*) FILTER (WHERE date IS NULL) AS null_date_rows,
+       min(date) AS min_date, max(date) AS max_date
+FROM f GROUP BY source_file
+"""
+
+DUPLICATE_REPORT_ROWS_SQL = """
+WITH d AS (
+  SELECT 'activity_report' AS table_name, source_file, count(*) AS rows,
+         count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM activity_report x
+                                           WHERE x.source_file = a.source_file)) AS repeated_rows
+  FROM activity_report a GROUP BY source_file
+  UNION ALL
+  SELECT 'revenue_report', source_file, count(*),
+         count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM revenue_report x
+                                           WHERE x.source_file = a.source_file))
+  FROM revenue_report a GROUP BY source_file
+  UNION ALL
+  SELECT 'demographics_report', source_file, count(*),
+         count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM demographics_report x
+                                           WHERE x.source_file = a.source_file))
+  FROM demographics_report a GROUP BY source_file)
+SELECT * FROM d WHERE repeated_rows > 0
+"""
