@@ -30,3 +30,7 @@ def pandas_table_copy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     T.read_table(spark, tables_dir, T.ACTIVITY).createOrReplaceTempView("activity_report_source")
     location = f"{fresh_folder(spark, 'pandas_table_copy')}/table"
     return copy_table(spark, "activity_report_source", "activity_report_copy", location)
+
+
+# Reference SQL (DuckDB): the copy holds exactly the source's rows.
+ACTIVITY_COPY_SQL = "SELECT * FROM activity_report"

@@ -3,8 +3,9 @@ daily view-count regression, all with MLlib pipelines that are saved for re-scor
 
 The label classifier hashes a video's id and title words into a sparse
 feature vector and fits multinomial Naive Bayes: one aggregation pass per
-fit, whatever the number of rows.  The regression fits gradient-boosted trees
-on the daily measures that accompany views.
+fit, whatever the number of rows.  The regression is a least-squares fit of
+views on the daily measures that accompany them (solved from one pass of
+summary statistics), with predictions floored at zero.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,8 +90,8 @@ def views_pipeline() -> Pipeline:
     inputs = [f"{p}_{c}" for c in REGRESSION_FEATURES for p in ("f", "has")]
     return Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="views", maxIter=40, maxDepth=5,
-                     seed=7),
+        LinearRegression(featuresCol="features", labelCol="views", regParam=0.0,
+                         standardization=True),
     ])
 
 
