@@ -88,6 +88,6 @@ def load_report(spark: SparkSession, feed: Feed, folder: str, table_name: str, l
     stored table with the feed's columns in order.
     """
     rows = feed.keyed(read_feed(spark, feed, folder), as_of)
-    replace_table(rows.hint("rebalance", feed.key), table_name, location,
+    replace_table(rows, table_name, location,
                   partition_by=[feed.key], comment=feed.comment)
     return spark.table(table_name).select(*feed.columns)

@@ -59,7 +59,12 @@ def label_pipeline(num_features: int = 1 << 14) -> Pipeline:
 
 
 def fit_label_model(training: DataFrame) -> PipelineModel:
-    return label_pipeline().fit(title_tokens(training.select("video_id", "video_title", LABEL)))
+    """Fit the label pipeline; its input is kept for the indexer and Naive Bayes passes."""
+    rows = title_tokens(training.select("video_id", "video_title", LABEL)).persist()
+    try:
+        return label_pipeline().fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def predict_labels(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -96,7 +101,12 @@ def views_pipeline() -> Pipeline:
 
 
 def fit_views_model(training: DataFrame) -> PipelineModel:
-    return views_pipeline().fit(training)
+    """Fit the regression; its input is kept for the summary and solver passes."""
+    rows = training.persist()
+    try:
+        return views_pipeline().fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def predict_views(model: PipelineModel, rows: DataFrame) -> DataFrame:

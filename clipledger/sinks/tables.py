@@ -15,14 +15,32 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def _grouped_by_partition(df: DataFrame, partition_by: Sequence[str],
+                          spread: int | None = None) -> DataFrame:
+    """Route each table partition's rows to one task before a partitioned write.
+
+    Without it every task writes a file into every partition it sees (tasks x
+    partitions small files).  By default a rebalance lets adaptive execution
+    coalesce small partitions and split a skewed one over several tasks, which
+    suits fact tables of any size.  ``spread`` instead hash-partitions into
+    exactly that many tasks; use it for dimension-sized tables with many small
+    partitions, where the file count, not the bytes, sets the write time.
+    """
+    if not partition_by:
+        return df
+    if spread:
+        return df.repartition(spread, *partition_by)
+    return df.hint("rebalance", *partition_by)
+
+
 def replace_table(df: DataFrame, name: str, location: str,
                   partition_by: Sequence[str] = (), comment: str | None = None,
-                  max_records_per_file: int | None = None) -> None:
+                  max_records_per_file: int | None = None, spread: int | None = None) -> None:
     """Create or replace table ``name`` at ``location``: rows, schema and partitioning together.
 
     Never point ``location`` at files the query is reading from.
     """
-    writer = df.write.mode("overwrite").format("parquet").option("path", location)
+    writer = _grouped_by_partition(df, partition_by, spread).write.mode("overwrite").format("parquet").option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if max_records_per_file:
@@ -52,7 +70,7 @@ def create_table_if_absent(df: DataFrame, name: str, location: str,
     spark = df.sparkSession
     if spark.catalog.tableExists(name):
         return False
-    writer = df.write.mode("ignore").format("parquet").option("path", location)
+    writer = _grouped_by_partition(df, partition_by).write.mode("ignore").format("parquet").option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
@@ -61,9 +79,10 @@ def create_table_if_absent(df: DataFrame, name: str, location: str,
     return True
 
 
-def write_new(df: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
+def write_new(df: DataFrame, location: str, partition_by: Sequence[str] = (),
+              spread: int | None = None) -> None:
     """First write of a table at ``location``; fails, writing nothing, if it exists."""
-    writer = df.write.mode("errorifexists").format("parquet")
+    writer = _grouped_by_partition(df, partition_by, spread).write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
@@ -71,7 +90,10 @@ def write_new(df: DataFrame, location: str, partition_by: Sequence[str] = ()) ->
 
 def replace_folder(df: DataFrame, location: str, partition_by: Sequence[str] = (),
                    max_records_per_file: int | None = None) -> None:
-    """Replace the Parquet table at ``location`` (rows, schema and partitioning)."""
+    """Replace the Parquet table at ``location`` (rows, schema and partitioning).
+
+    The caller arranges rows (rebalance, range partitioning) before writing.
+    """
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
