@@ -34,7 +34,11 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     spark = df.sparkSession
     schema = "column_a STRING, column_b STRING, correlation DOUBLE"
     rows = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    if rows.limit(2).count() < 2:
+    # Row count and which columns vary, from one small aggregate.
+    stats = rows.agg(F.count(F.lit(1)),
+                     *[(F.max(c) > F.min(c)).alias(f"v{i}") for i, c in enumerate(cols)]).first()
+    varies = [bool(stats[i + 1]) for i in range(len(cols))]
+    if stats[0] < 2 or not any(varies):
         return spark.createDataFrame([(a, b, None) for a in cols for b in cols], schema)
     matrix = Correlation.corr(assemble_features(rows, cols), "features", "pearson").first()[0]
     values = matrix.toArray()
@@ -42,7 +46,7 @@ def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
             v = float(values[i][j])
-            if math.isnan(v):
+            if not (varies[i] and varies[j]) or math.isnan(v):
                 v = None
             elif i == j:
                 v = 1.0
