@@ -28,10 +28,8 @@ def heavy_hitters(df: DataFrame, column: str, phi: float = 0.005,
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
-        seen = 0
         for batch in batches:
             values = batch[column]
-            seen += len(values)
             counts = values.value_counts(sort=False, dropna=True).astype("int64")
             counters = counters.add(counts, fill_value=0).astype("int64")
             if len(counters) > capacity:
@@ -40,21 +38,19 @@ def heavy_hitters(df: DataFrame, column: str, phi: float = 0.005,
                 cut = counters.nlargest(capacity + 1).iloc[-1]
                 counters = counters - cut
                 counters = counters[counters > 0]
-        out = pd.DataFrame({column: counters.index.astype(object),
-                            "estimate": counters.values, "rows": 0})
-        total = pd.DataFrame({column: [None], "estimate": [0], "rows": [seen]})
-        yield pd.concat([out, total], ignore_index=True)
+        yield pd.DataFrame({column: counters.index.astype(object),
+                            "estimate": counters.values.astype("int64")})
 
     values = df.where(F.col(column).isNotNull()).select(column)
-    schema = f"`{column}` STRING, estimate BIGINT, rows BIGINT"
+    schema = f"`{column}` STRING, estimate BIGINT"
     summaries = values.mapInPandas(summarise, schema)
-    merged = (summaries.groupBy(column)
-              .agg(F.sum("estimate").alias("estimate"), F.sum("rows").alias("rows")))
-    total = merged.where(F.col(column).isNull()).select(F.sum("rows")).scalar()
+    merged = summaries.groupBy(column).agg(F.sum("estimate").alias("estimate"))
+    # N comes from a columnar count of the same rows, not from the summaries,
+    # so the Python pass runs once.
+    total = values.select(F.count(F.lit(1))).scalar()
     # Exact decimal threshold, so a count on the boundary is not lost to rounding.
     share = F.lit(Decimal(str(phi)) - Decimal(str(epsilon))).cast("decimal(20,18)")
-    return (merged.where(F.col(column).isNotNull()
-                         & (F.col("estimate") >= total * share))
+    return (merged.where(F.col("estimate") >= total * share)
             .select(column, F.col("estimate").alias("estimated_count")))
 
 
