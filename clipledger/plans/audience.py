@@ -23,6 +23,17 @@ def merge_audience_changes(report: DataFrame, changes: DataFrame) -> DataFrame:
                          schemas.CHANGE_KEY, "type")
 
 
+def audience_profile(report: DataFrame) -> DataFrame:
+    """Mean audience share and row count per channel, age group and gender."""
+    return (report.groupBy("channel_id", "age_group", "gender")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.avg("views_percentage").alias("mean_views_percentage")))
+
+
+def audience_profile_by_channel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audience_profile(T.read_table(spark, tables_dir, T.DEMOGRAPHICS))
+
+
 def apply_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_audience_changes(T.read_table(spark, tables_dir, T.DEMOGRAPHICS),
                                   T.read_table(spark, tables_dir, T.CHANGES))
@@ -55,3 +66,9 @@ UNION ALL
 SELECT c.* EXCLUDE (type) FROM c
 WHERE c.type = 'insert' AND NOT EXISTS (SELECT 1 FROM t WHERE {_KEY_MATCH.format(a='c', b='t')})
 """
+
+AUDIENCE_PROFILE_BY_CHANNEL_SQL = """
+SELECT channel_id, age_group, gender, count(*) AS rows,
+       avg(views_percentage) AS mean_views_percentage
+FROM demographics_report GROUP BY ALL
+"""

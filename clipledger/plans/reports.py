@@ -250,6 +250,43 @@ def duplicate_report_rows(reports: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def late_report_rows(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows per feed and lateness: days between a row's date and the day its file landed for.
+
+    Rows with a NULL date are left out.  Lateness 0 is on time; large values
+    reveal reports delivered or corrected long after the day they describe.
+    """
+    stacked = None
+    for df in reports.values():
+        part = df.select("source_file", "date")
+        stacked = part if stacked is None else stacked.unionByName(part)
+    day = F.try_to_date(F.regexp_extract("source_file", r"_(\d{4}-\d{2}-\d{2})\.csv$", 1),
+                        "yyyy-MM-dd")
+    return (stacked.where(F.col("date").isNotNull())
+            .select(F.regexp_extract("source_file", r"^(.*)_[^_]*$", 1).alias("feed"),
+                    F.datediff(day, F.col("date")).alias("days_late"))
+            .groupBy("feed", "days_late").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def revenue_per_thousand_views(activity: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Views, partner revenue and revenue per thousand views per channel and month.
+
+    Both feeds are stacked and grouped once on (channel, ``yyyyMM``); NULL keys
+    form their own groups.  The rate is NULL without views.
+    """
+    month = day_key("date", "yyyyMM").alias("month")
+    left = activity.select("channel_id", month, F.col("views").cast("bigint").alias("views"),
+                           F.lit(None).cast("double").alias("revenue"))
+    right = revenue.select("channel_id", month, F.lit(None).cast("bigint").alias("views"),
+                           F.col("estimated_partner_revenue").cast("double").alias("revenue"))
+    sums = (left.unionByName(right).groupBy("channel_id", "month")
+            .agg(F.sum("views").alias("views"),
+                 F.sum("revenue").alias("estimated_partner_revenue")))
+    rate = F.when(F.col("views") > 0,
+                  F.col("estimated_partner_revenue") * 1000.0 / F.col("views"))
+    return sums.withColumn("revenue_per_thousand_views", rate)
+
+
 # ---------------------------------------------------------------- jobs over a tables folder
 
 def revenue_by_video_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,6 +343,15 @@ def landing_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_inventory(_reports(spark, tables_dir))
 
 
+def late_report_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_report_rows(_reports(spark, tables_dir))
+
+
+def revenue_per_thousand_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue_per_thousand_views(T.read_table(spark, tables_dir, T.ACTIVITY),
+                                      T.read_table(spark, tables_dir, T.REVENUE))
+
+
 def duplicate_report_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_report_rows(_reports(spark, tables_dir))
 
@@ -427,3 +473,29 @@ WITH d AS (
   FROM demographics_report a GROUP BY source_file)
 SELECT * FROM d WHERE repeated_rows > 0
 """
+
+LATE_REPORT_ROWS_SQL = """
+WITH f AS (
+  SELECT source_file, date FROM activity_report
+  UNION ALL SELECT source_file, date FROM revenue_report
+  UNION ALL SELECT source_file, date FROM demographics_report)
+SELECT regexp_extract(source_file, '^(.*)_[^_]*$', 1) AS feed,
+       datediff('day', date,
+                CAST(regexp_extract(source_file, '_(\\d{4}-\\d{2}-\\d{2})\\.csv$', 1) AS DATE))
+         AS days_late,
+       count(*) AS rows
+FROM f WHERE date IS NOT NULL GROUP BY ALL
+"""
+
+REVENUE_PER_THOUSAND_VIEWS_SQL = """
+WITH a AS (SELECT channel_id, strftime(date, '%Y%m') AS month, sum(views)::BIGINT AS views
+           FROM activity_report GROUP BY ALL),
+r AS (SELECT channel_id, strftime(date, '%Y%m') AS month,
+             sum(CAST(estimated_partner_revenue AS DOUBLE)) AS revenue
+      FROM revenue_report GROUP BY ALL)
+SELECT coalesce(a.channel_id, r.channel_id) AS channel_id, coalesce(a.month, r.month) AS month,
+       a.views, r.revenue AS estimated_partner_revenue,
+       CASE WHEN a.views > 0 THEN r.revenue * 1000.0 / a.views END AS revenue_per_thousand_views
+FROM a FULL OUTER JOIN r
+  ON a.channel_id IS NOT DISTINCT FROM r.channel_id AND a.month IS NOT DISTINCT FROM r.month
+"""

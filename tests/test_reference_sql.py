@@ -51,6 +51,11 @@ CASES = {
     "catalogue_extract_undated": (catalogue.catalogue_extract_undated_job,
                                   catalogue.CATALOGUE_COPY_SQL),
     "apply_changes": (audience.apply_changes_job, audience.APPLY_CHANGES_SQL),
+    "late_report_rows": (reports.late_report_rows_job, reports.LATE_REPORT_ROWS_SQL),
+    "revenue_per_thousand_views": (reports.revenue_per_thousand_views_job,
+                                   reports.REVENUE_PER_THOUSAND_VIEWS_SQL),
+    "audience_profile_by_channel": (audience.audience_profile_by_channel_job,
+                                    audience.AUDIENCE_PROFILE_BY_CHANNEL_SQL),
 }
 
 
@@ -63,7 +68,8 @@ def test_job_matches_reference_sql(spark, sf001, duck, name):
 @pytest.mark.parametrize("name", ["apply_changes", "catalogue_snapshot_diff", "reconcile_snapshots",
                                   "videos_not_in_catalogue", "revenue_without_catalogue",
                                   "daily_video_country_report", "lenient_date_load",
-                                  "duplicate_report_rows", "class_balance", "label_counts"])
+                                  "duplicate_report_rows", "class_balance", "label_counts",
+                                  "late_report_rows", "revenue_per_thousand_views"])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     from tests.conftest import duck_for
     job, sql = CASES[name]
