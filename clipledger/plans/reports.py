@@ -231,23 +231,53 @@ def landing_inventory(reports: Mapping[str, DataFrame]) -> DataFrame:
         "rows", "null_date_rows", "min_date", "max_date")
 
 
-def duplicate_report_rows(reports: Mapping[str, DataFrame]) -> DataFrame:
-    """Landed files that repeat rows exactly (a file delivered twice).
-
-    Rows are grouped on every column (NULL equals NULL, NaN equals NaN), so
-    the first aggregation is spread over the whole row and no single file's
-    rows pile into one task; the per-file totals are then a small aggregate.
+def _canonical(df: DataFrame) -> list:
+    """Columns with -0.0 folded into 0.0 and every NaN made one NaN, so equal values hash alike."""
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if field.dataType.typeName() in ("double", "float"):
+            c = (F.when(F.isnan(c), F.lit(float("nan")).cast(field.dataType))
+                 .when(c == 0, F.lit(0.0).cast(field.dataType)).otherwise(c))
+        cols.append(c)
+    return cols
+
+
+def repeated_rows(tables: Mapping[str, DataFrame], file_col: str = "source_file") -> DataFrame:
+    """Per table and landed file: rows, and rows minus distinct rows (NULL = NULL, NaN = NaN).
+
+    Exact, without shuffling whole rows.  Every table is reduced to narrow
+    (table, file, 64-bit row hash) rows, stacked and counted per hash; a row
+    whose hash occurs once in its file is distinct for certain.  Only rows
+    sharing a hash (the repeats, plus any hash collision) are then grouped on
+    every column to count their distinct rows.
     """
-    out = None
-    for name, df in reports.items():
-        distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-        per_file = (distinct_rows.groupBy("source_file")
-                    .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-                    .select(F.lit(name).alias("table_name"), "source_file", "rows",
-                            (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"))
-                    .where(F.col("repeated_rows") > 0))
-        out = per_file if out is None else out.unionByName(per_file)
-    return out
+    narrow, hashed = None, {}
+    for name, df in tables.items():
+        hashed[name] = df.withColumn("_h", F.xxhash64(*_canonical(df)))
+        part = hashed[name].select(F.lit(name).alias("table_name"), file_col, "_h")
+        narrow = part if narrow is None else narrow.unionByName(part)
+    per_hash = narrow.groupBy("table_name", file_col, "_h").agg(F.count(F.lit(1)).alias("n"))
+    per_file = per_hash.groupBy("table_name", file_col).agg(
+        F.sum("n").alias("rows"), F.count_if(F.col("n") == 1).alias("single"))
+    shared = per_hash.where(F.col("n") > 1)
+    exact = None
+    for name, df in hashed.items():
+        keys = shared.where(F.col("table_name") == name).select(file_col, "_h")
+        candidates = df.join(keys, [file_col, "_h"], "left_semi").drop("_h")
+        part = (candidates.distinct().groupBy(file_col)
+                .agg(F.count(F.lit(1)).alias("shared_distinct"))
+                .select(F.lit(name).alias("table_name"), file_col, "shared_distinct"))
+        exact = part if exact is None else exact.unionByName(part)
+    return (per_file.join(exact, ["table_name", file_col], "left")
+            .select("table_name", file_col, "rows",
+                    (F.col("rows") - F.col("single")
+                     - F.coalesce(F.col("shared_distinct"), F.lit(0))).alias("repeated_rows")))
+
+
+def duplicate_report_rows(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """Landed files that repeat rows exactly (a file delivered twice), per report table."""
+    return repeated_rows(reports).where(F.col("repeated_rows") > 0)
 
 
 def late_report_rows(reports: Mapping[str, DataFrame]) -> DataFrame:
