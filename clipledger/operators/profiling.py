@@ -38,6 +38,16 @@ def distinct_values(df: DataFrame, column: str = LABEL) -> DataFrame:
     return df.select(column).distinct()
 
 
+def table_shape(df: DataFrame) -> DataFrame:
+    """One row: the number of rows and of columns."""
+    return df.agg(F.count(F.lit(1)).alias("rows")).withColumn("columns", F.lit(len(df.columns)))
+
+
+def distinct_count(df: DataFrame, column: str) -> DataFrame:
+    """One row: the exact number of distinct values of ``column``, NULL counting as one value."""
+    return df.select(column).distinct().agg(F.count(F.lit(1)).alias("distinct_values"))
+
+
 def class_balance(df: DataFrame, column: str = LABEL) -> DataFrame:
     """Number of classes, labelled rows, and the smallest and largest class size."""
     counts = value_counts(df, column)

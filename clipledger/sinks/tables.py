@@ -111,3 +111,10 @@ def insert_into(df: DataFrame, name: str) -> None:
 def replace_json(df: DataFrame, folder: str) -> None:
     """Export rows as JSON lines, replacing ``folder``."""
     df.write.mode("overwrite").json(folder)
+
+
+def create_empty_table(spark: SparkSession, name: str, schema, location: str,
+                       partition_by: Sequence[str] = (), comment: str | None = None) -> bool:
+    """Create table ``name`` with ``schema`` and no rows at ``location``, unless it exists."""
+    return create_table_if_absent(spark.createDataFrame([], schema), name, location,
+                                  partition_by, comment)

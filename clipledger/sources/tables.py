@@ -40,3 +40,11 @@ def read_location(spark: SparkSession, path: str, fmt: str = "parquet",
 def read_named(spark: SparkSession, name: str) -> DataFrame:
     """Open a catalogue table or view by plain or qualified name."""
     return spark.table(name)
+
+
+def read_json(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read JSON lines; with a schema, types are kept (inference would turn dates into text)."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)

@@ -87,3 +87,32 @@ def test_headerless_read_binds_by_position(spark, scratch):
     back = read_landed(spark, f"{scratch}/p", schemas.struct("first STRING, second STRING"),
                        header=False)
     assert tuple(back.first()) == ("x", "y")
+
+
+def test_landed_file_inventory_reads_only_the_listing(spark, scratch):
+    import os as _os
+    from clipledger.sources.landing import landed_file_inventory
+    folder = f"{scratch}/files"
+    _os.makedirs(f"{folder}/sub")
+    for name in ["activity_2023-09-01.csv", "activity_2023-09-02.csv", "sub/revenue_2023-09-01.csv"]:
+        with open(f"{folder}/{name}", "w") as out:
+            out.write("a,b\n1,2\n")
+    got = {(r.feed, str(r.report_day)): (r.files, r.bytes)
+           for r in landed_file_inventory(spark, folder).collect()}
+    assert got == {("activity", "2023-09-01"): (1, 8), ("activity", "2023-09-02"): (1, 8),
+                   ("revenue", "2023-09-01"): (1, 8)}
+
+
+def test_json_export_round_trip_and_empty_table(spark, scratch):
+    from clipledger.sinks.tables import create_empty_table, replace_json
+    from clipledger.sources.tables import read_json
+    df = spark.createDataFrame([('a, "b"', dt.date(2023, 9, 1), 1.5), (None, None, None)],
+                               "t string, d date, x double")
+    replace_json(df, f"{scratch}/json")
+    replace_json(df, f"{scratch}/json")
+    back = read_json(spark, f"{scratch}/json", df.schema)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+    assert create_empty_table(spark, "empty_audience", schemas.DEMOGRAPHICS, f"{scratch}/e",
+                              comment="empty")
+    assert spark.table("empty_audience").count() == 0
+    assert spark.table("empty_audience").columns == schemas.DEMOGRAPHICS.fieldNames()

@@ -87,3 +87,9 @@ def test_distinct_estimates_within_ten_percent(spark):
             assert r.videos_estimate == 0
         else:
             assert abs(r.videos_estimate - r.exact) <= 0.1 * r.exact
+
+
+def test_table_shape_and_distinct_count_with_null(spark):
+    df = labels(spark, ["a", "a", None, "b", None])
+    assert tuple(profiling.table_shape(df).first()) == (5, 2)
+    assert profiling.distinct_count(df, "program_title").first()[0] == 3
