@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from clipledger import schemas
+from clipledger.functions.conform import conform
 from clipledger.functions.dates import month_number
 from clipledger.operators.changes import apply_changes, parse_change_text
 from clipledger.sources import tables as T
@@ -17,6 +19,13 @@ def audience_table(report: DataFrame) -> DataFrame:
         "month", month_number("date"))
 
 
+def typed_changes(report: DataFrame, changes: DataFrame) -> DataFrame:
+    """Change rows read as the audience table's types, by name, plus their ``type``."""
+    target = audience_table(report).schema
+    with_type = StructType(target.fields + [StructField("type", StringType())])
+    return conform(parse_change_text(changes), with_type)
+
+
 def merge_audience_changes(report: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply change rows to the audience table on channel, video, title and country."""
     return apply_changes(audience_table(report), parse_change_text(changes),
@@ -34,6 +43,11 @@ def audience_profile_by_channel_job(spark: SparkSession, tables_dir: str) -> Dat
     return audience_profile(T.read_table(spark, tables_dir, T.DEMOGRAPHICS))
 
 
+def conform_types_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return typed_changes(T.read_table(spark, tables_dir, T.DEMOGRAPHICS),
+                         T.read_table(spark, tables_dir, T.CHANGES))
+
+
 def apply_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_audience_changes(T.read_table(spark, tables_dir, T.DEMOGRAPHICS),
                                   T.read_table(spark, tables_dir, T.CHANGES))
@@ -72,3 +86,13 @@ SELECT channel_id, age_group, gender, count(*) AS rows,
        avg(views_percentage) AS mean_views_percentage
 FROM demographics_report GROUP BY ALL
 """
+
+CONFORM_TYPES_SQL = """
+SELECT try_strptime(date, '%Y-%m-%d')::DATE AS date, channel_id, video_id, claimed_status,
+       uploader_type, live_or_on_demand, subscribed_status, country_code, age_group, gender,
+       views_percentage, video_title, channel_title, program_id, program_title, matching_method,
+       total_view_count, total_comment_count, total_like_count, total_dislike_count,
+       try_strptime(video_publish_datetime, '%Y-%m-%dT%H:%M:%S.%g%z') AS video_publish_datetime,
+       month, type
+FROM demographics_changes
+"""

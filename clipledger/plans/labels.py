@@ -75,6 +75,16 @@ def approx_distinct_videos_job(spark: SparkSession, tables_dir: str) -> DataFram
     return sketches.distinct_videos_by_channel_month(_activity(spark, tables_dir))
 
 
+def table_shape_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and columns of the activity report, the first check after a load."""
+    return profiling.table_shape(_activity(spark, tables_dir))
+
+
+def distinct_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact number of distinct program labels, NULL counting as one."""
+    return profiling.distinct_count(_activity(spark, tables_dir), "program_title")
+
+
 def limit_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Preview: any 10 rows of the activity report."""
     return _activity(spark, tables_dir).limit(10)
@@ -103,3 +113,9 @@ FROM ({LABEL_COUNTS_SQL})
 LABELS_RAREST_FIRST_SQL = LABEL_COUNTS_SQL
 
 DISTINCT_LABELS_SQL = "SELECT DISTINCT program_title FROM activity_report"
+
+TABLE_SHAPE_SQL = "SELECT count(*) AS rows, 46 AS columns FROM activity_report"
+
+DISTINCT_COUNT_SQL = """
+SELECT count(*) AS distinct_values FROM (SELECT DISTINCT program_title FROM activity_report)
+"""

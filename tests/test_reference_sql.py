@@ -52,6 +52,9 @@ CASES = {
                                   catalogue.CATALOGUE_COPY_SQL),
     "apply_changes": (audience.apply_changes_job, audience.APPLY_CHANGES_SQL),
     "late_report_rows": (reports.late_report_rows_job, reports.LATE_REPORT_ROWS_SQL),
+    "table_shape": (labels.table_shape_job, labels.TABLE_SHAPE_SQL),
+    "distinct_count": (labels.distinct_count_job, labels.DISTINCT_COUNT_SQL),
+    "conform_types": (audience.conform_types_job, audience.CONFORM_TYPES_SQL),
     "revenue_per_thousand_views": (reports.revenue_per_thousand_views_job,
                                    reports.REVENUE_PER_THOUSAND_VIEWS_SQL),
     "audience_profile_by_channel": (audience.audience_profile_by_channel_job,
