@@ -6,9 +6,11 @@ location that the caller then points readers at.
 * ``compact``: a rebalance on the partition key lets adaptive execution merge
   small partitions and split a large one, so each table partition ends up in
   a few files of about the advisory size (``maxRecordsPerFile`` caps them).
-* ``cluster``: rows are range-partitioned on (partition key, clustering key)
-  and sorted within tasks, so within a table partition the files hold
-  disjoint key ranges that touch in at most one shared value.  Several
+* ``cluster``: rows are range-partitioned on (partition key, clustering key,
+  row hash) and sorted within tasks, so within a table partition the files
+  hold disjoint key ranges that touch in at most one shared value.  The row
+  hash lets range boundaries fall inside a hot value, so a channel holding a
+  third of all rows is spread over many tasks instead of one.  Several
   clustering columns are combined into one Z-order value from sampled range
   buckets per column.
 """
@@ -71,21 +73,20 @@ def cluster(df: DataFrame, location: str, partition_by: Sequence[str],
             sample_rows: int = 20_000) -> None:
     """Write ``df`` to ``location`` so that files hold narrow ranges of ``columns``.
 
-    One column: range partitioning on (partition key, column), then a sort
-    within each task.  Several columns: the same on their Z-order value.
-    ``files`` is the number of writing tasks (default: shuffle partitions).
+    One column: range partitioning on (partition key, column, row hash), then
+    a sort within each task.  Several columns: the same on their Z-order value.
+    ``files`` fixes the number of writing tasks; by default adaptive execution
+    sizes them from the data.
     """
-    spark = df.sparkSession
-    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = df.withColumn("_tie", F.xxhash64(*[F.col(c) for c in df.columns]))
     if len(columns) == 1:
-        order = [*partition_by, columns[0]]
-        arranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        order = [*partition_by, columns[0], "_tie"]
     else:
         bounds = {c: _bucket_bounds(df, c, 2 ** bits, sample_rows) for c in columns}
-        keyed = df.withColumn("_z", z_value(columns, bounds, bits))
-        order = [*partition_by, "_z", *columns]
-        arranged = (keyed.repartitionByRange(n, *order).sortWithinPartitions(*order)
-                    .drop("_z"))
+        keyed = keyed.withColumn("_z", z_value(columns, bounds, bits))
+        order = [*partition_by, "_z", *columns, "_tie"]
+    ranged = keyed.repartitionByRange(files, *order) if files else keyed.repartitionByRange(*order)
+    arranged = ranged.sortWithinPartitions(*order).drop("_tie", "_z")
     replace_folder(arranged, location, partition_by, max_records_per_file=max_records_per_file)
 
 

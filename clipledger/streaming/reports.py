@@ -38,10 +38,10 @@ def start_feed_ingest(spark: SparkSession, feed: Feed, folder: str, table_path:
     ``available_now`` processes every file present and stops (a scheduled
     run); otherwise the query keeps running with ``processing_time`` triggers.
     """
-    # Hash-partition each micro-batch on the key so one task writes each table
-    # partition: a file per partition and batch, not one per task.
-    rows = feed_stream(spark, feed, folder).repartition(feed.key)
-    writer = (rows.writeStream.format("parquet")
+    # No shuffle: a day's file belongs almost wholly to one month, so each
+    # reading task writes about one file, and a large file is never funnelled
+    # into a single writing task.
+    writer = (feed_stream(spark, feed, folder).writeStream.format("parquet")
               .partitionBy(feed.key).option("checkpointLocation", checkpoint)
               .outputMode("append"))
     writer = (writer.trigger(availableNow=True) if available_now

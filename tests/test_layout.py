@@ -90,3 +90,17 @@ def test_load_history_per_stamp(spark):
 
 def test_sf_folder_is_named_by_environment():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
+
+
+def test_cluster_spreads_a_hot_channel_over_several_files(spark, scratch):
+    # A third of the rows share one channel.
+    rows = [("hot" if i % 3 == 0 else f"c{i % 50:02d}", i, "p") for i in range(9000)]
+    df = spark.createDataFrame(rows, "channel_id string, n int, partition_dt string")
+    layout.cluster(df, f"{scratch}/c", KEY, ["channel_id"], files=6)
+    out = spark.read.parquet(f"{scratch}/c")
+    assert multiset(out) == multiset(df)
+    ranges = sorted((r.lo, r.hi) for r in layout.column_ranges(out, KEY, "channel_id").collect())
+    hot_files = [r for r in ranges if r[0] <= "hot" <= r[1]]
+    assert len(hot_files) > 1
+    for (lo1, hi1), (lo2, hi2) in zip(ranges, ranges[1:]):
+        assert hi1 <= lo2
