@@ -207,8 +207,6 @@ def labelled_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-FILE_NAME = r"^(.*)_(\d{4}-\d{2}-\d{2})\.csv$"
-
 
 def landing_inventory(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Landed files per feed and report day, with row counts and the span of row dates.
