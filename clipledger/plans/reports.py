@@ -318,13 +318,19 @@ def revenue_per_thousand_views(activity: DataFrame, revenue: DataFrame) -> DataF
 # ---------------------------------------------------------------- jobs over a tables folder
 
 def revenue_by_video_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scheduled revenue ranking: compute, export as JSON, keep a table, return the rows."""
+    """Scheduled revenue ranking: export as JSON, keep a table, return the exported rows.
+
+    The ranking runs once, into the export; the rows returned are the export
+    read back and put in ranking order, so the revenue table is not scanned twice.
+    """
     ranking = revenue_by_video(T.read_table(spark, tables_dir, T.REVENUE),
                                T.read_table(spark, tables_dir, T.CATALOGUE),
                                RANKING_CHANNEL, RANKING_CONTENT_CODE, RANKING_FROM, RANKING_TO)
     out = fresh_folder(spark, "revenue_by_video")
     publish_ranking(ranking, f"{out}/json", "revenue_by_video", f"{out}/table")
-    return ranking
+    return read_ranking_json(spark, f"{out}/json").orderBy(
+        F.desc_nulls_last("estimated_partner_revenue"), F.asc_nulls_first("video_id"),
+        F.asc_nulls_first("video_title"))
 
 
 def revenue_by_channel_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
