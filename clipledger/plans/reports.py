@@ -315,6 +315,25 @@ def revenue_per_thousand_views(activity: DataFrame, revenue: DataFrame) -> DataF
     return sums.withColumn("revenue_per_thousand_views", rate)
 
 
+def program_revenue_by_month(revenue: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Partner revenue and rows per content (program) code and name and month.
+
+    Revenue rows join catalogue rows on channel and video (a video catalogued
+    twice under one channel counts twice, as in the ranking); uncatalogued
+    revenue is left out.  The catalogue side is projected to three columns, so
+    adaptive execution can broadcast it once its size is known, and revenue is
+    pre-aggregated per (channel, video, month) before the join.
+    """
+    facts = (revenue.groupBy("channel_id", "video_id", day_key("date", "yyyyMM").alias("month"))
+             .agg(F.count(F.lit(1)).alias("rows"),
+                  F.sum(F.col("estimated_partner_revenue").cast("double")).alias("revenue")))
+    videos = catalogue.select("channel_id", "video_id", "cnts_cd", "cnts_nm")
+    return (facts.join(videos, ["channel_id", "video_id"], "inner")
+            .groupBy("cnts_cd", "cnts_nm", "month")
+            .agg(F.sum("rows").alias("rows"),
+                 F.sum("revenue").alias("estimated_partner_revenue")))
+
+
 # ---------------------------------------------------------------- jobs over a tables folder
 
 def revenue_by_video_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -377,6 +396,11 @@ def landing_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_inventory(_reports(spark, tables_dir))
 
 
+def program_revenue_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return program_revenue_by_month(T.read_table(spark, tables_dir, T.REVENUE),
+                                    T.read_table(spark, tables_dir, T.CATALOGUE))
+
+
 def late_report_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_report_rows(_reports(spark, tables_dir))
 
@@ -533,3 +557,11 @@ SELECT coalesce(a.channel_id, r.channel_id) AS channel_id, coalesce(a.month, r.m
 FROM a FULL OUTER JOIN r
   ON a.channel_id IS NOT DISTINCT FROM r.channel_id AND a.month IS NOT DISTINCT FROM r.month
 """
+
+PROGRAM_REVENUE_BY_MONTH_SQL = """
+SELECT v.cnts_cd, v.cnts_nm, strftime(r.date, '%Y%m') AS month, count(*) AS rows,
+       sum(CAST(r.estimated_partner_revenue AS DOUBLE)) AS estimated_partner_revenue
+FROM revenue_report r JOIN video_catalog v
+  ON r.channel_id = v.channel_id AND r.video_id = v.video_id
+GROUP BY ALL
+"""
