@@ -7,6 +7,7 @@ heavily skewed (one label can hold a large share of all rows).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clipledger.operators import profiling, sketches
 from clipledger.session import fresh_folder
@@ -20,15 +21,28 @@ def save_training_sets(activity: DataFrame, location_root: str,
                        sizes=TRAINING_SET_SIZES, name_prefix: str = "activity_top") -> dict:
     """Save one training table per K: the rows of the K largest classes, plus ``count``.
 
-    Each table is computed from its own K, so the K = 200 table holds exactly
-    the top-200 classes even when saved after the K = 400 one.
+    The largest K is selected from the activity rows; each smaller K is then
+    selected from the table just saved, whose ``count`` column carries the
+    class sizes.  Ties break on the label in both, so the smaller table's
+    classes are exactly the top-K of the whole report, read from a fraction of
+    the rows.
     """
+    spark = activity.sparkSession
     names = {}
-    for k in sizes:
+    source = None
+    for k in sorted(sizes, reverse=True):
         name = f"{name_prefix}{k}_class_dataset"
-        replace_table(profiling.top_k_rows(activity, k), name, f"{location_root}/{name}",
+        if source is None:
+            rows = profiling.top_k_rows(activity, k)
+        else:
+            chosen = (source.select("program_title", "count").distinct()
+                      .orderBy(F.col("count").desc(), F.col("program_title").asc()).limit(k))
+            rows = source.join(F.broadcast(chosen.select("program_title")), "program_title",
+                               "left_semi")
+        replace_table(rows, name, f"{location_root}/{name}",
                       comment=f"Labelled activity rows of the {k} most frequent program labels")
         names[k] = name
+        source = spark.table(name)
     return names
 
 

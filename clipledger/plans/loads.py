@@ -32,6 +32,8 @@ class Feed:
     stamped: bool
     comment: str
     header: bool = True
+    # Values may hold quoted line breaks; False lets large files be split.
+    multi_line: bool = True
 
     @property
     def columns(self) -> list[str]:
@@ -76,7 +78,8 @@ ACTIVITY_STREAM_FEED = ACTIVITY_FEED
 
 def read_feed(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
     """Every landed file of ``feed`` under ``folder``, bound to the declared columns."""
-    return read_landed(spark, folder, feed.schema, header=feed.header)
+    return read_landed(spark, folder, feed.schema, header=feed.header,
+                       multi_line=feed.multi_line)
 
 
 def load_report(spark: SparkSession, feed: Feed, folder: str, table_name: str, location: str,

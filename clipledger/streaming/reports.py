@@ -23,7 +23,7 @@ def feed_stream(spark: SparkSession, feed: Feed, folder: str,
     the rows appended together.
     """
     reader = (spark.readStream.schema(feed.schema).options(**LANDING_CSV_OPTIONS)
-              .option("header", feed.header).option("multiLine", True)
+              .option("header", feed.header).option("multiLine", feed.multi_line)
               .option("recursiveFileLookup", True))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -93,3 +93,17 @@ def test_table_shape_and_distinct_count_with_null(spark):
     df = labels(spark, ["a", "a", None, "b", None])
     assert tuple(profiling.table_shape(df).first()) == (5, 2)
     assert profiling.distinct_count(df, "program_title").first()[0] == 3
+
+
+def test_training_sets_hold_their_own_k_classes(spark, scratch):
+    from clipledger.plans.labels import save_training_sets
+    values = ["a"] * 5 + ["b"] * 4 + ["c"] * 3 + ["d"] * 3 + ["e"] * 1 + [None] * 4
+    df = labels(spark, values)
+    names = save_training_sets(df, scratch, sizes=(2, 4), name_prefix="test_top")
+    small = spark.table(names[2])
+    large = spark.table(names[4])
+    assert {r.program_title for r in small.select("program_title").distinct().collect()} == {"a", "b"}
+    assert {r.program_title for r in large.select("program_title").distinct().collect()} == \
+        {"a", "b", "c", "d"}
+    assert small.count() == 9 and large.count() == 15
+    assert {r.program_title: r["count"] for r in large.collect()}["c"] == 3
