@@ -32,16 +32,18 @@ def feed_stream(spark: SparkSession, feed: Feed, folder: str,
 
 def start_feed_ingest(spark: SparkSession, feed: Feed, folder: str, table_path: str,
                       checkpoint: str, available_now: bool = True,
-                      processing_time: str | None = None) -> StreamingQuery:
+                      processing_time: str | None = None,
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start appending ``feed``'s landed files to the table at ``table_path``.
 
     ``available_now`` processes every file present and stops (a scheduled
     run); otherwise the query keeps running with ``processing_time`` triggers.
+    ``max_files_per_trigger`` bounds each micro-batch.
     """
     # No shuffle: a day's file belongs almost wholly to one month, so each
     # reading task writes about one file, and a large file is never funnelled
     # into a single writing task.
-    writer = (feed_stream(spark, feed, folder).writeStream.format("parquet")
+    writer = (feed_stream(spark, feed, folder, max_files_per_trigger).writeStream.format("parquet")
               .partitionBy(feed.key).option("checkpointLocation", checkpoint)
               .outputMode("append"))
     writer = (writer.trigger(availableNow=True) if available_now
