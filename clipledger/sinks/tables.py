@@ -38,9 +38,13 @@ def replace_table(df: DataFrame, name: str, location: str,
                   max_records_per_file: int | None = None, spread: int | None = None) -> None:
     """Create or replace table ``name`` at ``location``: rows, schema and partitioning together.
 
-    Never point ``location`` at files the query is reading from.
+    The table is registered at ``location`` (an external table), so replacing
+    it repoints the name and leaves the files of an earlier location alone.
+    Pass a new location for each replacement; a location that already holds
+    files is overwritten.  Never point ``location`` at files the query reads.
     """
-    writer = _grouped_by_partition(df, partition_by, spread).write.mode("overwrite").format("parquet").option("path", location)
+    writer = (_grouped_by_partition(df, partition_by, spread).write.mode("overwrite")
+              .format("parquet").option("path", location))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if max_records_per_file:
@@ -70,7 +74,8 @@ def create_table_if_absent(df: DataFrame, name: str, location: str,
     spark = df.sparkSession
     if spark.catalog.tableExists(name):
         return False
-    writer = _grouped_by_partition(df, partition_by).write.mode("ignore").format("parquet").option("path", location)
+    writer = (_grouped_by_partition(df, partition_by).write.mode("ignore")
+              .format("parquet").option("path", location))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
