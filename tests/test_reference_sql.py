@@ -99,3 +99,18 @@ def test_repeated_rows_with_nan_null_and_signed_zero(spark):
     got = {r.source_file: (r.rows, r.repeated_rows)
            for r in repeated_rows({"t": df}).collect()}
     assert got == {"f1": (7, 3), "f2": (1, 0)}
+
+
+def test_side_reports_of_catalogue_jobs(spark, sf001, duck):
+    catalogue.lenient_date_load_job(spark, sf001)
+    unread = spark.table("catalogue_unreadable_dates").first()
+    expected = duck.execute(
+        f"SELECT count(*) FILTER (WHERE regi_date <> '' AND ({catalogue.LENIENT_DATE_SQL.format(c='regi_date')}) IS NULL), "
+        f"count(*) FILTER (WHERE updt_date <> '' AND ({catalogue.LENIENT_DATE_SQL.format(c='updt_date')}) IS NULL) "
+        "FROM catalog_snapshots").fetchone()
+    assert (unread.regi_date_unparsed, unread.updt_date_unparsed) == expected
+    catalogue.reconcile_snapshots_job(spark, sf001)
+    totals = spark.table("catalogue_reconcile_totals").first()
+    left = duck.execute("SELECT count(*) FROM video_catalog").fetchone()[0]
+    right = duck.execute(f"SELECT count(*) FROM ({catalogue.NEWEST_RUN_SQL})").fetchone()[0]
+    assert tuple(totals) == (left, right, left - right)
