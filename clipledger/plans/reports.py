@@ -13,6 +13,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from clipledger.functions.dates import day_key
 from clipledger.session import fresh_folder
@@ -334,6 +335,22 @@ def program_revenue_by_month(revenue: DataFrame, catalogue: DataFrame) -> DataFr
                  F.sum("revenue").alias("estimated_partner_revenue")))
 
 
+def channel_revenue_trend(revenue: DataFrame, days: int = 7) -> DataFrame:
+    """Daily partner revenue per channel with its trailing ``days``-day total.
+
+    Rows are first summed per channel and day (partial aggregation absorbs a
+    hot channel), then a window per channel adds the total over the ``days``
+    calendar days ending that day; days without revenue rows are not filled.
+    Rows with a NULL date are left out.
+    """
+    daily = (revenue.where(F.col("date").isNotNull())
+             .groupBy("channel_id", "date")
+             .agg(F.sum(F.col("estimated_partner_revenue").cast("double")).alias("revenue")))
+    trailing = (Window.partitionBy("channel_id").orderBy(F.unix_date("date"))
+                .rangeBetween(-(days - 1), 0))
+    return daily.withColumn(f"revenue_{days}d", F.sum("revenue").over(trailing))
+
+
 # ---------------------------------------------------------------- jobs over a tables folder
 
 def revenue_by_video_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -401,6 +418,10 @@ def program_revenue_by_month_job(spark: SparkSession, tables_dir: str) -> DataFr
                                     T.read_table(spark, tables_dir, T.CATALOGUE))
 
 
+def channel_revenue_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return channel_revenue_trend(T.read_table(spark, tables_dir, T.REVENUE))
+
+
 def late_report_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_report_rows(_reports(spark, tables_dir))
 
@@ -565,3 +586,13 @@ FROM revenue_report r JOIN video_catalog v
   ON r.channel_id = v.channel_id AND r.video_id = v.video_id
 GROUP BY ALL
 """
+
+CHANNEL_REVENUE_TREND_SQL = """
+WITH d AS (
+  SELECT channel_id, date, sum(CAST(estimated_partner_revenue AS DOUBLE)) AS revenue
+  FROM revenue_report WHERE date IS NOT NULL GROUP BY ALL)
+SELECT channel_id, date, revenue,
+       sum(revenue) OVER (PARTITION BY channel_id ORDER BY date
+                          RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS revenue_7d
+FROM d
+"""
