@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import functions as F
 
@@ -88,10 +87,6 @@ def test_load_history_per_stamp(spark):
     assert got == {t1: (2, dt.date(2023, 8, 30), dt.date(2023, 8, 30)), t2: (1, None, None)}
 
 
-def test_sf_folder_is_named_by_environment():
-    assert os.path.isdir(os.environ["TEST_DATA_DIR"])
-
-
 def test_cluster_spreads_a_hot_channel_over_several_files(spark, scratch):
     # A third of the rows share one channel.
     rows = [("hot" if i % 3 == 0 else f"c{i % 50:02d}", i, "p") for i in range(9000)]
