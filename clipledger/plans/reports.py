@@ -351,6 +351,28 @@ def channel_revenue_trend(revenue: DataFrame, days: int = 7) -> DataFrame:
     return daily.withColumn(f"revenue_{days}d", F.sum("revenue").over(trailing))
 
 
+def revenue_restatement(revenue: DataFrame) -> DataFrame:
+    """Per report date: revenue and rows delivered on time versus in later (late) files.
+
+    A row is on time when the day in its file name is not after its date, and
+    late otherwise; ``late_share`` is the late part of the day's revenue (NULL
+    when the day's total is 0 or unknown).  Rows with a NULL date are left out.
+    """
+    file_day = F.try_to_date(F.regexp_extract("source_file", r"_(\d{4}-\d{2}-\d{2})\.csv$", 1),
+                             "yyyy-MM-dd")
+    late = F.coalesce(file_day > F.col("date"), F.lit(False))
+    amount = F.col("estimated_partner_revenue").cast("double")
+    sums = (revenue.where(F.col("date").isNotNull())
+            .groupBy("date")
+            .agg(F.count_if(~late).alias("on_time_rows"), F.count_if(late).alias("late_rows"),
+                 F.sum(F.when(~late, amount)).alias("on_time_revenue"),
+                 F.sum(F.when(late, amount)).alias("late_revenue")))
+    total = F.coalesce(F.col("on_time_revenue"), F.lit(0.0)) + \
+        F.coalesce(F.col("late_revenue"), F.lit(0.0))
+    return sums.withColumn(
+        "late_share", F.when(total != 0, F.coalesce(F.col("late_revenue"), F.lit(0.0)) / total))
+
+
 # ---------------------------------------------------------------- jobs over a tables folder
 
 def revenue_by_video_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -422,6 +444,10 @@ def channel_revenue_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return channel_revenue_trend(T.read_table(spark, tables_dir, T.REVENUE))
 
 
+def revenue_restatement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue_restatement(T.read_table(spark, tables_dir, T.REVENUE))
+
+
 def late_report_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_report_rows(_reports(spark, tables_dir))
 
@@ -596,3 +622,21 @@ SELECT channel_id, date, revenue,
                           RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS revenue_7d
 FROM d
 """
+
+REVENUE_RESTATEMENT_SQL = """
+WITH r AS (
+  SELECT date, CAST(estimated_partner_revenue AS DOUBLE) AS amount,
+         coalesce(CAST(regexp_extract(source_file, '_(\\d{4}-\\d{2}-\\d{2})\\.csv$', 1) AS DATE)
+                  > date, false) AS late
+  FROM revenue_report WHERE date IS NOT NULL),
+s AS (
+  SELECT date, count(*) FILTER (WHERE NOT late) AS on_time_rows,
+         count(*) FILTER (WHERE late) AS late_rows,
+         sum(amount) FILTER (WHERE NOT late) AS on_time_revenue,
+         sum(amount) FILTER (WHERE late) AS late_revenue
+  FROM r GROUP BY date)
+SELECT *, CASE WHEN coalesce(on_time_revenue, 0) + coalesce(late_revenue, 0) <> 0
+               THEN coalesce(late_revenue, 0)
+                    / (coalesce(on_time_revenue, 0) + coalesce(late_revenue, 0)) END AS late_share
+FROM s
+"""

@@ -53,6 +53,7 @@ CASES = {
     "apply_changes": (audience.apply_changes_job, audience.APPLY_CHANGES_SQL),
     "late_report_rows": (reports.late_report_rows_job, reports.LATE_REPORT_ROWS_SQL),
     "table_shape": (labels.table_shape_job, labels.TABLE_SHAPE_SQL),
+    "revenue_restatement": (reports.revenue_restatement_job, reports.REVENUE_RESTATEMENT_SQL),
     "channel_revenue_trend": (reports.channel_revenue_trend_job,
                               reports.CHANNEL_REVENUE_TREND_SQL),
     "program_revenue_by_month": (reports.program_revenue_by_month_job,
@@ -80,7 +81,7 @@ def test_job_matches_reference_sql(spark, sf001, duck, name):
                                   "duplicate_report_rows", "class_balance", "label_counts",
                                   "late_report_rows", "revenue_per_thousand_views",
                                   "program_revenue_by_month", "catalogue_change_history",
-                                  "channel_revenue_trend"])
+                                  "channel_revenue_trend", "revenue_restatement"])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     from tests.conftest import duck_for
     job, sql = CASES[name]
