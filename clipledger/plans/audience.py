@@ -40,15 +40,18 @@ def audience_profile(report: DataFrame) -> DataFrame:
 
 
 def audience_profile_by_channel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean audience share and rows per channel, age group and gender."""
     return audience_profile(T.read_table(spark, tables_dir, T.DEMOGRAPHICS))
 
 
 def conform_types_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change rows typed like the audience table, as the merge reads them."""
     return typed_changes(T.read_table(spark, tables_dir, T.DEMOGRAPHICS),
                          T.read_table(spark, tables_dir, T.CHANGES))
 
 
 def apply_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audience table after applying the change rows; fails on conflicting edits."""
     return merge_audience_changes(T.read_table(spark, tables_dir, T.DEMOGRAPHICS),
                                   T.read_table(spark, tables_dir, T.CHANGES))
 

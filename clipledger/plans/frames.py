@@ -27,6 +27,7 @@ def copy_table(spark: SparkSession, source: str, target: str, location: str) ->
 
 
 def pandas_table_copy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the activity report into a new table through the pandas API on Spark."""
     T.read_table(spark, tables_dir, T.ACTIVITY).createOrReplaceTempView("activity_report_source")
     location = f"{fresh_folder(spark, 'pandas_table_copy')}/table"
     return copy_table(spark, "activity_report_source", "activity_report_copy", location)

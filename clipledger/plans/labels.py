@@ -51,26 +51,32 @@ def _activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_null_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the activity report lacks the program label."""
     return profiling.null_ratio(_activity(spark, tables_dir))
 
 
 def label_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per program label, unlabelled rows dropped."""
     return profiling.value_counts(_activity(spark, tables_dir))
 
 
 def class_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of label classes, labelled rows and the smallest and largest class."""
     return profiling.class_balance(_activity(spark, tables_dir))
 
 
 def top_k_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 200 most frequent program labels with their row counts."""
     return profiling.top_k(_activity(spark, tables_dir), 200)
 
 
 def labels_rarest_first_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every program label with its rows, rarest first."""
     return profiling.rarest_first(_activity(spark, tables_dir))
 
 
 def distinct_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct program labels, NULL included once."""
     return profiling.distinct_values(_activity(spark, tables_dir))
 
 
@@ -81,11 +87,13 @@ def top_k_class_dataset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heavy program labels (at least 0.5 % of rows) and their estimated counts."""
     return sketches.heavy_hitters(_activity(spark, tables_dir), "program_title",
                                   phi=0.005, epsilon=0.001)
 
 
 def approx_distinct_videos_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct videos per channel and month."""
     return sketches.distinct_videos_by_channel_month(_activity(spark, tables_dir))
 
 

@@ -119,6 +119,7 @@ def predict_views(model: PipelineModel, rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs over a tables folder
 
 def correlation_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of numeric activity columns over complete rows."""
     return activity_correlations(T.read_table(spark, tables_dir, T.ACTIVITY))
 
 

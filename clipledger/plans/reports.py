@@ -392,36 +392,44 @@ def revenue_by_video_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_by_channel_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and rows per channel and month, for channel-level revenue tracking."""
     return revenue_by_channel_month(T.read_table(spark, tables_dir, T.REVENUE))
 
 
 def activity_by_channel_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views, watch time, likes, comments and shares per channel and month."""
     return activity_by_channel_month(T.read_table(spark, tables_dir, T.ACTIVITY))
 
 
 def net_subscribers_by_channel_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscribers gained, lost and net per channel and day."""
     return net_subscribers_by_channel_day(T.read_table(spark, tables_dir, T.ACTIVITY))
 
 
 def views_by_program_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily views and distinct videos per program label."""
     return views_by_program_day(T.read_table(spark, tables_dir, T.ACTIVITY))
 
 
 def daily_video_country_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily per-video, per-country activity and revenue table that modelling reads."""
     return daily_video_country_report(T.read_table(spark, tables_dir, T.ACTIVITY),
                                       T.read_table(spark, tables_dir, T.REVENUE))
 
 
 def retitled_videos_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Videos reported under several titles, which split the revenue ranking."""
     return retitled_videos(T.read_table(spark, tables_dir, T.REVENUE))
 
 
 def revenue_without_catalogue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue whose channel and video pair the catalogue lacks, per pair."""
     return revenue_without_catalogue(T.read_table(spark, tables_dir, T.REVENUE),
                                      T.read_table(spark, tables_dir, T.CATALOGUE))
 
 
 def labelled_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count per input table, to check loads against their sources."""
     return labelled_row_counts({name: T.read_table(spark, tables_dir, name)
                                 for name in T.INPUT_TABLES})
 
@@ -432,32 +440,39 @@ def _reports(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def landing_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed report files per feed and day, with row counts and date spans."""
     return landing_inventory(_reports(spark, tables_dir))
 
 
 def program_revenue_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per content code, content name and month, through the catalogue."""
     return program_revenue_by_month(T.read_table(spark, tables_dir, T.REVENUE),
                                     T.read_table(spark, tables_dir, T.CATALOGUE))
 
 
 def channel_revenue_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue per channel with its trailing seven-day total."""
     return channel_revenue_trend(T.read_table(spark, tables_dir, T.REVENUE))
 
 
 def revenue_restatement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date, revenue delivered on time versus in late files."""
     return revenue_restatement(T.read_table(spark, tables_dir, T.REVENUE))
 
 
 def late_report_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per feed by how many days after their date their file arrived."""
     return late_report_rows(_reports(spark, tables_dir))
 
 
 def revenue_per_thousand_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views, revenue and revenue per thousand views per channel and month."""
     return revenue_per_thousand_views(T.read_table(spark, tables_dir, T.ACTIVITY),
                                       T.read_table(spark, tables_dir, T.REVENUE))
 
 
 def duplicate_report_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files that repeat rows exactly, per report table."""
     return duplicate_report_rows(_reports(spark, tables_dir))
 
 
