@@ -153,10 +153,16 @@ _COMPLETE = " AND ".join(
     + [f"NOT isnan({f.name})" for f in schemas.ACTIVITY.fields
        if f.dataType.typeName() == "double"])
 
-CORRELATION_PAIRS_SQL = "WITH c AS (SELECT * FROM activity_report WHERE " + _COMPLETE + ")\n" + \
-    "\nUNION ALL\n".join(
-        f"SELECT '{a}' AS column_a, '{b}' AS column_b, "
-        f"CASE WHEN count(*) >= 2 AND stddev_samp({a}) > 0 AND stddev_samp({b}) > 0 "
-        f"THEN {'1.0' if a == b else f'greatest(-1.0, least(1.0, covar_samp({a}, {b}) / (stddev_samp({a}) * stddev_samp({b}))))'} "
-        f"END AS correlation FROM c"
-        for a in _NUMERIC for b in _NUMERIC)
+
+def _pair_sql(a: str, b: str) -> str:
+    """One output row: the correlation of columns ``a`` and ``b`` over complete rows."""
+    value = "1.0" if a == b else (
+        f"greatest(-1.0, least(1.0, covar_samp({a}, {b}) / (stddev_samp({a}) * stddev_samp({b}))))")
+    return (f"SELECT '{a}' AS column_a, '{b}' AS column_b, "
+            f"CASE WHEN count(*) >= 2 AND stddev_samp({a}) > 0 AND stddev_samp({b}) > 0 "
+            f"THEN {value} END AS correlation FROM c")
+
+
+CORRELATION_PAIRS_SQL = (
+    f"WITH c AS (SELECT * FROM activity_report WHERE {_COMPLETE})\n"
+    + "\nUNION ALL\n".join(_pair_sql(a, b) for a in _NUMERIC for b in _NUMERIC))
