@@ -50,3 +50,29 @@ def test_top_k_rows_broadcasts_only_the_chosen_labels(spark, sf001):
     assert "TakeOrderedAndProject" in plan
     assert "Arguments: 200," in plan
     assert "BroadcastHashJoin" in plan and "BroadcastExchange" in plan
+
+
+def test_revenue_ranking_golden_case(spark):
+    revenue = spark.createDataFrame([
+        (dt.date(2023, 9, 1), "UC1", "v1", "first title", 1.5),
+        (dt.date(2023, 9, 2), "UC1", "v1", "second title", 2.0),   # retitled
+        (dt.date(2023, 9, 2), "UC1", "v1", "second title", 2.0),   # repeated row
+        (dt.date(2023, 9, 3), "UC1", "v1", "first title", 100.0),  # outside the range
+        (dt.date(2023, 9, 1), "UC1", "v9", "uncatalogued", 50.0),
+        (dt.date(2023, 9, 1), "UC2", "v1", "other channel", 70.0),
+        (None, "UC1", "v1", "first title", 30.0),
+        (dt.date(2023, 9, 1), "UC1", "v2", None, None),
+    ], "date date, channel_id string, video_id string, video_title string, "
+       "estimated_partner_revenue float")
+    catalogue = spark.createDataFrame([
+        ("v1", "UC1", "K1", "name", None, None, None),
+        ("v2", "UC1", "K1", "name", None, None, None),
+        ("v1", "UC2", "K1", "name", None, None, None),
+        ("v3", "UC1", "K2", "name", None, None, None),
+    ], "video_id string, channel_id string, cnts_cd string, cnts_nm string, "
+       "regi_date date, updt_date date, video_tags string")
+    got = [tuple(r) for r in revenue_by_video(revenue, catalogue, "UC1", "K1",
+                                              dt.date(2023, 9, 1), dt.date(2023, 9, 2)).collect()]
+    assert got == [("v1", "second title", "UC1", "K1", 4.0),
+                   ("v1", "first title", "UC1", "K1", 1.5),
+                   ("v2", None, "UC1", "K1", None)]
