@@ -26,10 +26,17 @@ def typed_changes(report: DataFrame, changes: DataFrame) -> DataFrame:
     return conform(parse_change_text(changes), with_type)
 
 
-def merge_audience_changes(report: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply change rows to the audience table on channel, video, title and country."""
-    return apply_changes(audience_table(report), parse_change_text(changes),
-                         schemas.CHANGE_KEY, "type")
+def merge_audience_changes(report: DataFrame, changes: DataFrame,
+                           rederive_month: bool = False) -> DataFrame:
+    """Apply change rows to the audience table on channel, video, title and country.
+
+    Updates take the change's ``month`` as given, even where it disagrees with
+    the change's date; ``rederive_month`` recomputes ``month`` from ``date`` for
+    every resulting row instead, so rows land in the partition their date names.
+    """
+    merged = apply_changes(audience_table(report), parse_change_text(changes),
+                           schemas.CHANGE_KEY, "type")
+    return merged.withColumn("month", month_number("date")) if rederive_month else merged
 
 
 def audience_profile(report: DataFrame) -> DataFrame:

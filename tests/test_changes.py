@@ -99,3 +99,31 @@ def test_merge_matches_python_model(spark, target, changes):
             run(spark, target, changes)
         return
     assert run(spark, target, changes) == expected
+
+
+def test_audience_merge_can_rederive_the_month(spark):
+    import datetime as dt
+
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+    from clipledger import schemas
+    from clipledger.plans.audience import merge_audience_changes
+
+    report_schema = schemas.DEMOGRAPHICS.add("source_file", StringType())
+    key = {"channel_id": "UC1", "video_id": "v1", "video_title": "t", "country_code": "KR"}
+    report_row = {**key, "date": dt.date(2023, 9, 30), "source_file": "f"}
+    report = spark.createDataFrame(
+        [tuple(report_row.get(f.name) for f in report_schema.fields)], report_schema)
+    # Change rows carry dates as text; this one's month disagrees with its date.
+    text_cols = ("date", "video_publish_datetime")
+    change_schema = StructType(
+        [StructField(f.name, StringType() if f.name in text_cols else f.dataType)
+         for f in schemas.DEMOGRAPHICS.fields]
+        + [StructField("month", IntegerType()), StructField("type", StringType())])
+    change_row = {**key, "date": "2023-10-02", "month": 9, "type": "update"}
+    changes = spark.createDataFrame(
+        [tuple(change_row.get(f.name) for f in change_schema.fields)], change_schema)
+    as_given = merge_audience_changes(report, changes).first()
+    rederived = merge_audience_changes(report, changes, rederive_month=True).first()
+    assert (as_given.date, as_given.month) == (dt.date(2023, 10, 2), 9)
+    assert rederived.month == 10
