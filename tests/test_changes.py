@@ -109,7 +109,7 @@ def test_audience_merge_can_rederive_the_month(spark):
     from clipledger import schemas
     from clipledger.plans.audience import merge_audience_changes
 
-    report_schema = schemas.DEMOGRAPHICS.add("source_file", StringType())
+    report_schema = StructType(schemas.DEMOGRAPHICS.fields + [StructField("source_file", StringType())])
     key = {"channel_id": "UC1", "video_id": "v1", "video_title": "t", "country_code": "KR"}
     report_row = {**key, "date": dt.date(2023, 9, 30), "source_file": "f"}
     report = spark.createDataFrame(
