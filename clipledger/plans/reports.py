@@ -373,6 +373,28 @@ def revenue_restatement(revenue: DataFrame) -> DataFrame:
         "late_share", F.when(total != 0, F.coalesce(F.col("late_revenue"), F.lit(0.0)) / total))
 
 
+def channel_country_mix(activity: DataFrame) -> DataFrame:
+    """Each country's views and watch time per channel and month, and its share of them.
+
+    Sums per (channel, month, country) come first; the shares divide by the
+    channel-month total through a window over those sums, so a window
+    partition holds one row per country, however many rows the channel has.
+    Shares are NULL when the channel-month total is 0 or unknown.
+    """
+    sums = (activity.groupBy("channel_id", day_key("date", "yyyyMM").alias("month"),
+                             "country_code")
+            .agg(F.sum(F.col("views").cast("bigint")).alias("views"),
+                 F.sum(F.col("watch_time_minutes").cast("double")).alias("watch_time_minutes")))
+    group = Window.partitionBy("channel_id", "month")
+    views_total = F.sum("views").over(group)
+    watch_total = F.sum("watch_time_minutes").over(group)
+    return sums.select(
+        "channel_id", "month", "country_code", "views", "watch_time_minutes",
+        F.when(views_total != 0, F.col("views") / views_total).alias("views_share"),
+        F.when(watch_total != 0, F.col("watch_time_minutes") / watch_total)
+        .alias("watch_time_share"))
+
+
 # ---------------------------------------------------------------- jobs over a tables folder
 
 def revenue_by_video_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -460,6 +482,11 @@ def revenue_restatement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue_restatement(T.read_table(spark, tables_dir, T.REVENUE))
 
 
+def channel_country_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country shares of each channel's monthly views and watch time."""
+    return channel_country_mix(T.read_table(spark, tables_dir, T.ACTIVITY))
+
+
 def late_report_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per feed by how many days after their date their file arrived."""
     return late_report_rows(_reports(spark, tables_dir))
@@ -655,3 +682,15 @@ SELECT *, CASE WHEN coalesce(on_time_revenue, 0) + coalesce(late_revenue, 0) <>
                     / (coalesce(on_time_revenue, 0) + coalesce(late_revenue, 0)) END AS late_share
 FROM s
 """
+
+CHANNEL_COUNTRY_MIX_SQL = """
+WITH s AS (
+  SELECT channel_id, strftime(date, '%Y%m') AS month, country_code,
+         sum(views)::BIGINT AS views, sum(watch_time_minutes) AS watch_time_minutes
+  FROM activity_report GROUP BY ALL)
+SELECT *,
+       CASE WHEN sum(views) OVER w <> 0 THEN views / sum(views) OVER w END AS views_share,
+       CASE WHEN sum(watch_time_minutes) OVER w <> 0
+            THEN watch_time_minutes / sum(watch_time_minutes) OVER w END AS watch_time_share
+FROM s WINDOW w AS (PARTITION BY channel_id, month)
+"""

@@ -54,6 +54,7 @@ CASES = {
     "late_report_rows": (reports.late_report_rows_job, reports.LATE_REPORT_ROWS_SQL),
     "table_shape": (labels.table_shape_job, labels.TABLE_SHAPE_SQL),
     "revenue_restatement": (reports.revenue_restatement_job, reports.REVENUE_RESTATEMENT_SQL),
+    "channel_country_mix": (reports.channel_country_mix_job, reports.CHANNEL_COUNTRY_MIX_SQL),
     "channel_revenue_trend": (reports.channel_revenue_trend_job,
                               reports.CHANNEL_REVENUE_TREND_SQL),
     "program_revenue_by_month": (reports.program_revenue_by_month_job,
@@ -81,7 +82,8 @@ def test_job_matches_reference_sql(spark, sf001, duck, name):
                                   "duplicate_report_rows", "class_balance", "label_counts",
                                   "late_report_rows", "revenue_per_thousand_views",
                                   "program_revenue_by_month", "catalogue_change_history",
-                                  "channel_revenue_trend", "revenue_restatement"])
+                                  "channel_revenue_trend", "revenue_restatement",
+                                  "channel_country_mix"])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     from tests.conftest import duck_for
     job, sql = CASES[name]
