@@ -41,11 +41,10 @@ def shared_root(spark: SparkSession) -> str:
     This is the checkpoint folder the cluster names (``spark.checkpoint.dir``),
     falling back to the SQL warehouse, which is shared storage on a cluster.
     """
-    sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = sc.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir()
     if current:
         return posixpath.dirname(current.rstrip("/"))
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
