@@ -395,6 +395,30 @@ def channel_country_mix(activity: DataFrame) -> DataFrame:
         .alias("watch_time_share"))
 
 
+def subscriber_churn_by_video(activity: DataFrame, top: int = 10) -> DataFrame:
+    """Per channel and month, the ``top`` videos with the largest net subscriber loss.
+
+    Gains and losses are summed per video first; videos are then ranked inside
+    each (channel, month) by net change, most negative first, ties by video id.
+    Only videos that lost more subscribers than they gained are listed.  The
+    window partitions hold one row per video of a channel-month, bounded by
+    the catalogue, not by the number of report rows.
+    """
+    per_video = (activity.where(F.col("video_id").isNotNull())
+                 .groupBy("channel_id", day_key("date", "yyyyMM").alias("month"), "video_id")
+                 .agg(F.sum(F.col("subscribers_gained").cast("bigint")).alias("gained"),
+                      F.sum(F.col("subscribers_lost").cast("bigint")).alias("lost"),
+                      F.sum(F.col("views").cast("bigint")).alias("views"))
+                 .withColumn("net", F.coalesce(F.col("gained"), F.lit(0))
+                             - F.coalesce(F.col("lost"), F.lit(0)))
+                 .where(F.col("net") < 0))
+    order = Window.partitionBy("channel_id", "month").orderBy(F.col("net").asc(),
+                                                              F.col("video_id").asc())
+    return (per_video.withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= top)
+            .select("channel_id", "month", "rank", "video_id", "gained", "lost", "net", "views"))
+
+
 # ---------------------------------------------------------------- jobs over a tables folder
 
 def revenue_by_video_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -487,6 +511,11 @@ def channel_country_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return channel_country_mix(T.read_table(spark, tables_dir, T.ACTIVITY))
 
 
+def subscriber_churn_by_video_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten videos losing the most subscribers per channel and month."""
+    return subscriber_churn_by_video(T.read_table(spark, tables_dir, T.ACTIVITY), 10)
+
+
 def late_report_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per feed by how many days after their date their file arrived."""
     return late_report_rows(_reports(spark, tables_dir))
@@ -694,3 +723,15 @@ SELECT *,
             THEN watch_time_minutes / sum(watch_time_minutes) OVER w END AS watch_time_share
 FROM s WINDOW w AS (PARTITION BY channel_id, month)
 """
+
+SUBSCRIBER_CHURN_BY_VIDEO_SQL = """
+WITH v AS (
+  SELECT channel_id, strftime(date, '%Y%m') AS month, video_id,
+         sum(subscribers_gained)::BIGINT AS gained, sum(subscribers_lost)::BIGINT AS lost,
+         sum(views)::BIGINT AS views
+  FROM activity_report WHERE video_id IS NOT NULL GROUP BY ALL),
+n AS (SELECT *, coalesce(gained, 0) - coalesce(lost, 0) AS net FROM v),
+r AS (SELECT *, row_number() OVER (PARTITION BY channel_id, month ORDER BY net, video_id) AS rank
+      FROM n WHERE net < 0)
+SELECT channel_id, month, rank, video_id, gained, lost, net, views FROM r WHERE rank <= 10
+"""

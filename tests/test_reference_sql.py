@@ -55,6 +55,8 @@ CASES = {
     "table_shape": (labels.table_shape_job, labels.TABLE_SHAPE_SQL),
     "revenue_restatement": (reports.revenue_restatement_job, reports.REVENUE_RESTATEMENT_SQL),
     "channel_country_mix": (reports.channel_country_mix_job, reports.CHANNEL_COUNTRY_MIX_SQL),
+    "subscriber_churn_by_video": (reports.subscriber_churn_by_video_job,
+                                  reports.SUBSCRIBER_CHURN_BY_VIDEO_SQL),
     "channel_revenue_trend": (reports.channel_revenue_trend_job,
                               reports.CHANNEL_REVENUE_TREND_SQL),
     "program_revenue_by_month": (reports.program_revenue_by_month_job,
@@ -83,7 +85,7 @@ def test_job_matches_reference_sql(spark, sf001, duck, name):
                                   "late_report_rows", "revenue_per_thousand_views",
                                   "program_revenue_by_month", "catalogue_change_history",
                                   "channel_revenue_trend", "revenue_restatement",
-                                  "channel_country_mix"])
+                                  "channel_country_mix", "subscriber_churn_by_video"])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     from tests.conftest import duck_for
     job, sql = CASES[name]
