@@ -123,3 +123,16 @@ def create_empty_table(spark: SparkSession, name: str, schema, location: str,
     """Create table ``name`` with ``schema`` and no rows at ``location``, unless it exists."""
     return create_table_if_absent(spark.createDataFrame([], schema), name, location,
                                   partition_by, comment)
+
+
+def empty_table(spark: SparkSession, name: str, location: str) -> None:
+    """Make table ``name`` hold no rows, keeping its columns, types and partitioning.
+
+    The name is pointed at an empty copy written at ``location`` (which must be
+    new); the earlier files stay where they are, so a reader that still holds
+    them is not disturbed and nothing is deleted.
+    """
+    table = spark.table(name)
+    partitions = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    replace_table(spark.createDataFrame([], table.schema), name, location,
+                  partition_by=partitions, comment=table_comment(spark, name))

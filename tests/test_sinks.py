@@ -51,3 +51,15 @@ def test_rewrites_keep_the_row_multiset(spark, tmp_path_factory, rows):
     for name in ("compact", "cluster", "z"):
         out = spark.read.parquet(f"{folder}/{name}")
         assert sorted(map(repr, out.select(sorted(out.columns)).collect())) == expected
+
+
+def test_empty_table_keeps_schema_and_partitioning(spark, scratch):
+    from clipledger.sinks.tables import empty_table
+    df = spark.createDataFrame([(1, "a", 9), (2, None, 10)], "id int, t string, month int")
+    replace_table(df, "to_empty", f"{scratch}/full", partition_by=["month"], comment="kept")
+    empty_table(spark, "to_empty", f"{scratch}/empty")
+    assert spark.table("to_empty").count() == 0
+    assert spark.table("to_empty").dtypes == [("id", "int"), ("t", "string"), ("month", "int")]
+    assert [c.name for c in spark.catalog.listColumns("to_empty") if c.isPartition] == ["month"]
+    assert table_comment(spark, "to_empty") == "kept"
+    assert spark.read.parquet(f"{scratch}/full").count() == 2
