@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from clipledger.operators import layout
@@ -39,17 +39,20 @@ counter = itertools.count()
 
 @settings(max_examples=6, deadline=None)
 @given(rows_strategy)
+@example([("UCa", 0, None)])
 def test_rewrites_keep_the_row_multiset(spark, tmp_path_factory, rows):
     folder = str(tmp_path_factory.mktemp(f"rewrite{next(counter)}"))
     df = spark.createDataFrame(rows, "channel_id string, views int, partition_dt string")
     df.write.partitionBy("partition_dt").parquet(f"{folder}/in")
-    table = spark.read.parquet(f"{folder}/in")
+    # Read back with the declared schema: a partition holding only NULLs has no
+    # type of its own to infer.
+    table = spark.read.schema(df.schema).parquet(f"{folder}/in")
     layout.compact(table, f"{folder}/compact", ["partition_dt"])
     layout.cluster(table, f"{folder}/cluster", ["partition_dt"], ["channel_id"], files=3)
     layout.cluster(table, f"{folder}/z", ["partition_dt"], ["channel_id", "views"], files=3, bits=2)
     expected = sorted(map(repr, table.select(sorted(table.columns)).collect()))
     for name in ("compact", "cluster", "z"):
-        out = spark.read.parquet(f"{folder}/{name}")
+        out = spark.read.schema(df.schema).parquet(f"{folder}/{name}")
         assert sorted(map(repr, out.select(sorted(out.columns)).collect())) == expected
 
 
