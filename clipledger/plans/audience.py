@@ -46,6 +46,32 @@ def audience_profile(report: DataFrame) -> DataFrame:
                  F.avg("views_percentage").alias("mean_views_percentage")))
 
 
+def audience_restatement(report: DataFrame) -> DataFrame:
+    """Per date, age group and gender: the mean audience share as first delivered and in full.
+
+    Rows from the file of the row's own day (or earlier) are on time; rows in
+    later files are late.  ``on_time_share`` averages the on-time rows,
+    ``final_share`` all rows, and ``change`` is their difference, showing how
+    much late files moved the day's audience mix.  Rows with a NULL date are
+    left out.
+    """
+    file_day = F.try_to_date(
+        F.regexp_extract("source_file", r"_(\d{4}-\d{2}-\d{2})\.csv$", 1), "yyyy-MM-dd")
+    late = F.coalesce(file_day > F.col("date"), F.lit(False))
+    share = F.col("views_percentage")
+    sums = (report.where(F.col("date").isNotNull())
+            .groupBy("date", "age_group", "gender")
+            .agg(F.count_if(~late).alias("on_time_rows"), F.count_if(late).alias("late_rows"),
+                 F.avg(F.when(~late, share)).alias("on_time_share"),
+                 F.avg(share).alias("final_share")))
+    return sums.withColumn("change", F.col("final_share") - F.col("on_time_share"))
+
+
+def audience_restatement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late audience files moved each day's age and gender mix."""
+    return audience_restatement(T.read_table(spark, tables_dir, T.DEMOGRAPHICS))
+
+
 def audience_profile_by_channel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean audience share and rows per channel, age group and gender."""
     return audience_profile(T.read_table(spark, tables_dir, T.DEMOGRAPHICS))
@@ -106,3 +132,16 @@ SELECT try_strptime(date, '%Y-%m-%d')::DATE AS date, channel_id, video_id, claim
        month, type
 FROM demographics_changes
 """
+
+AUDIENCE_RESTATEMENT_SQL = """
+WITH r AS (
+  SELECT date, age_group, gender, views_percentage AS share,
+         coalesce(CAST(regexp_extract(source_file, '_(\\d{4}-\\d{2}-\\d{2})\\.csv$', 1) AS DATE)
+                  > date, false) AS late
+  FROM demographics_report WHERE date IS NOT NULL)
+SELECT date, age_group, gender, count(*) FILTER (WHERE NOT late) AS on_time_rows,
+       count(*) FILTER (WHERE late) AS late_rows,
+       avg(share) FILTER (WHERE NOT late) AS on_time_share, avg(share) AS final_share,
+       avg(share) - avg(share) FILTER (WHERE NOT late) AS change
+FROM r GROUP BY ALL
+"""

@@ -69,6 +69,8 @@ CASES = {
                                    reports.REVENUE_PER_THOUSAND_VIEWS_SQL),
     "audience_profile_by_channel": (audience.audience_profile_by_channel_job,
                                     audience.AUDIENCE_PROFILE_BY_CHANNEL_SQL),
+    "audience_restatement": (audience.audience_restatement_job,
+                             audience.AUDIENCE_RESTATEMENT_SQL),
 }
 
 
@@ -85,7 +87,8 @@ def test_job_matches_reference_sql(spark, sf001, duck, name):
                                   "late_report_rows", "revenue_per_thousand_views",
                                   "program_revenue_by_month", "catalogue_change_history",
                                   "channel_revenue_trend", "revenue_restatement",
-                                  "channel_country_mix", "subscriber_churn_by_video"])
+                                  "channel_country_mix", "subscriber_churn_by_video",
+                                  "audience_restatement"])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     from tests.conftest import duck_for
     job, sql = CASES[name]
