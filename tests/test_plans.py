@@ -76,3 +76,17 @@ def test_revenue_ranking_golden_case(spark):
     assert got == [("v1", "second title", "UC1", "K1", 4.0),
                    ("v1", "first title", "UC1", "K1", 1.5),
                    ("v2", None, "UC1", "K1", None)]
+
+
+def test_revenue_ranking_prunes_year_month_text_partitions(spark, sf001, scratch):
+    from clipledger.functions.dates import day_key
+    revenue = T.read_table(spark, sf001, T.REVENUE).withColumn("partition_dt",
+                                                               day_key("date", "yyyyMM"))
+    revenue.write.partitionBy("partition_dt").parquet(f"{scratch}/revenue")
+    stored = spark.read.schema(revenue.schema).parquet(f"{scratch}/revenue")
+    df = revenue_by_video(stored, T.read_table(spark, sf001, T.CATALOGUE), "UCx", "Kx",
+                          dt.date(2023, 9, 28), dt.date(2023, 10, 2))
+    filters = [line for line in plan_of(df).splitlines() if line.startswith("PartitionFilters")]
+    assert any("partition_dt" in line and "202309" in line and "202310" in line
+               for line in filters)
+    assert df.collect() == []
