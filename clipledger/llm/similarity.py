@@ -24,13 +24,22 @@ from clipledger.llm.text import (
 #: Linked sets share at least this percentage of their union.
 PERCENT = 80
 #: Size bands grow by this factor; a set near the end of its band also signs for the next.
-BAND = 1.5
-#: Mean number of shingles in a part, for the largest sets of a band.
-PART = 4.0
-#: Signatures a set gives per band.  Shorter sets sign every part.  In longer ones, at a
-#: similarity of 0.8, a part agrees with a chance over 0.35, so 60 parts all fail to with
-#: a chance under 1e-11.
-MOST_PARTS = 60
+BAND = 2.0
+#: Shingles in a part, for the largest sets of a band; sets of few shingles use smaller parts.
+PART = 7.0
+#: Signatures a set gives per band, from as many ways of dealing the shingles as that takes.  At
+#: a similarity of 0.8 one agrees with a chance over 0.2, so all fail to with one under 1e-9.
+SIGNATURES = 100
+#: Bits of the sketch that rules out most unlike candidates, and how many may differ.  At a
+#: similarity of 0.8 a bit differs with chance 0.1, so more differ with a chance under 1e-9.
+BITS = 128
+DIFFERING = 38
+#: Named sets that each set is compared with in full.
+LIKEST = 4
+#: Where more sets than this meet in a signature across classes, they are compared through named sets only.
+CROWD = 32
+
+_MULTIPLIERS = mixed(np.arange(1, BITS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def set_key(shingle_set: np.ndarray) -> int:
@@ -45,45 +54,54 @@ def _keys(sets: list[np.ndarray]) -> pa.Array:
 
 
 def signatures(shingle_set: np.ndarray) -> np.ndarray:
-    """Signatures of a set: for each band and part, a hash of the shingles in that part."""
+    """Signatures of a set: for each band, way of dealing and part, a hash of the shingles in that part."""
     size, found = len(shingle_set), []
+    values = mixed(shingle_set)
     own = int(np.floor(np.log(size) / np.log(BAND) + 1e-9))
     above = int(np.floor(np.log(size * 100 / PERCENT) / np.log(BAND) + 1e-9))
-    spread = mixed(shingle_set)
     for band in range(own, above + 1):
-        parts = int(np.ceil(BAND ** (band + 1) / PART))
-        part = spread % np.uint64(parts)
-        used = part < MOST_PARTS
-        order = np.argsort(part[used], kind="stable")
-        ordered, values = part[used][order], shingle_set[used][order]
-        if len(ordered):
-            starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
-            sums = np.add.reduceat(mixed(values), starts)
-            found.append(mixed(sums ^ mixed(ordered[starts] + np.uint64(band << 32))))
-    return np.concatenate(found) if found else np.empty(0, np.uint64)
+        largest = BAND ** (band + 1)
+        parts = int(np.ceil(largest / min(PART, max(1.0, largest / 4))))
+        ways = -(-SIGNATURES // parts)
+        for way in range(ways):
+            part = mixed(shingle_set + np.uint64(way + 1)) % np.uint64(parts)
+            used = np.flatnonzero(part < SIGNATURES)
+            sums = np.zeros(min(parts, SIGNATURES), np.uint64)
+            np.add.at(sums, part[used].astype(np.intp), values[used])
+            place = np.flatnonzero(sums).astype(np.uint64)
+            found.append(mixed(sums[sums != 0] ^ mixed(place + np.uint64((band << 40) + (way << 20)))))
+    return np.concatenate(found)
+
+
+def sketch(shingle_set: np.ndarray) -> np.ndarray:
+    """BITS bits, one of the smallest hash under each of as many hash functions, as 64-bit words."""
+    lowest = np.full(BITS, np.iinfo(np.uint64).max, np.uint64)
+    for at in range(0, len(shingle_set), 512):
+        lowest = np.minimum(lowest, (shingle_set[at:at + 512, None] * _MULTIPLIERS).min(axis=0))
+    return np.packbits((mixed(lowest) & np.uint64(1)).astype(np.uint8)).view(np.uint64)
 
 
 def _sets(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, key, signatures) of every document row; without words the key is NULL."""
+    """Set size, key, sketch and signatures of every document row; without words the key is NULL."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 sets = [shingles(lowered_words(text)) for text in text_bytes(part.column("text"))]
                 signs = [signatures(s) if len(s) else s for s in sets]
                 ends = np.cumsum([0, *map(len, signs)])
+                bits = np.array([sketch(s) for s in sets])
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                    _keys(sets),
+                    _keys(sets), signed(np.ascontiguousarray(bits[:, 0])), signed(np.ascontiguousarray(bits[:, 1])),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), signed(np.concatenate([np.empty(0, np.uint64), *signs]))),
-                ], ["doc_id", "n_shingles", "key", "signatures"])
+                ], ["doc_id", "n_shingles", "key", "bits_0", "bits_1", "signatures"])
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, key long, signatures array<long>")
+        run, "doc_id long, n_shingles long, key long, bits_0 long, bits_1 long, signatures array<long>")
 
 
-def _texts(docs: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """One text for every set key in ``pairs``, as (key, text)."""
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    one = sets.join(keys, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+def _texts(docs: DataFrame, met: DataFrame, sets: DataFrame) -> DataFrame:
+    """One text for every set key in ``met``, as (key, text)."""
+    one = sets.join(met.select("key").distinct(), "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     found = docs.select(F.col("doc_id").cast("long"), "text").join(one, "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,40 +135,65 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def _differing(one: str, bits_0: str, bits_1: str) -> str:
+    """SQL for the number of sketch bits that differ."""
+    return f"bit_count({one}.bits_0 ^ {bits_0}) + bit_count({one}.bits_1 ^ {bits_1})"
+
+
+def _named_pairs(met: DataFrame) -> DataFrame:
+    """Each set with the LIKEST nearest, by sketch, of the sets that its signatures name.
+
+    A signature names its most central set (the one that meets most others) and
+    two that are picked by hash.  In a group of copies edited at random, the
+    central ones are the least edited, which all linked copies are near to.
+    """
+    central = met.groupBy("key").agg(F.sum("n").alias("central"))
+    one = F.struct("key", "bits_0", "bits_1")
+    named = met.join(central, "key").groupBy("signature").agg(F.array(
+        F.max_by(one, F.struct("central", "key")), F.min_by(one, F.xxhash64("key")),
+        F.max_by(one, F.xxhash64("key"))).alias("all"))
+    return (met.alias("own").join(named, "signature").select("own.*", F.explode("all").alias("named"))
+            .where("key != named.key").withColumn("differing", F.expr(_differing("named", "bits_0", "bits_1")))
+            .where(F.col("differing") <= DIFFERING)
+            .groupBy("key").agg(F.sort_array(F.collect_set(F.struct("differing", "named.key"))).alias("near"))
+            .select("key", F.explode(F.slice("near", 1, LIKEST)).alias("near"))
+            .select(F.least("near.key", "key").alias("a"), F.greatest("near.key", "key").alias("b")).distinct())
+
+
+def _rest_pairs(met: DataFrame, found: DataFrame) -> DataFrame:
+    """All pairs that meet in a signature but are not in one class yet, where no crowd meets."""
+    placed = met.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn(
+        "class", F.coalesce("component", "key"))
+    several = placed.groupBy("signature").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y")
+    placed = keep(placed.where(F.col("n") <= CROWD).join(several.select("signature"), "signature"), "similarity")
+    return (placed.alias("one").join(placed.alias("two"), F.expr(
+        "one.signature = two.signature AND one.key < two.key AND one.class != two.class AND "
+        + _differing("one", "two.bits_0", "two.bits_1") + f" <= {DIFFERING}"))
+        .select(F.col("one.key").alias("a"), F.col("two.key").alias("b")).distinct())
+
+
 def classes(docs: DataFrame) -> DataFrame:
     """Set size, set key and class of every document row.
 
     ``class`` is the lowest set key reachable by links; rows without words have
     no key and no class.  Equal sets share a key, so a group of copies counts
-    as one set.  First, every set is compared with the set it most often meets
-    as the lowest of a signature; groups of near copies then fall into one
-    class.  After that, only sets that meet across classes are compared, so all
-    links between different texts are found without listing a group's pairs.
+    as one set.  First each set is compared with the likest sets that its
+    signatures name, which puts groups of near copies into one class without
+    listing their pairs.  Sets that still meet across classes are then compared
+    in full, except in signatures where over CROWD sets meet.
     """
     sets = keep(_sets(docs), "similarity")
-    signed_sets = sets.where("key IS NOT NULL").select("key", F.explode("signatures").alias("signature"))
-    lowest = (signed_sets.groupBy("signature").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-              .where("low < high").select("signature", "low"))
-    met = keep(signed_sets.join(lowest, "signature").distinct(), "similarity")
-    first = (met.where("key != low").groupBy("key", "low").count()
-             .groupBy("key").agg(F.max_by("low", F.struct("count", "low")).alias("low"))
-             .select(F.col("low").alias("a"), F.col("key").alias("b")))
-    first = keep(first, "similarity")
-    texts = _texts(docs, met.select(F.col("low").alias("a"), F.col("key").alias("b")), sets)
-    links = keep(_linked(first, texts), "similarity")
+    signs = sets.where("key IS NOT NULL").select("key", "bits_0", "bits_1", F.explode("signatures").alias("signature"))
+    signs = signs.distinct()
+    shared = signs.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1")
+    met = keep(signs.join(shared, "signature"), "similarity")
+    texts = _texts(docs, met, sets)
+    links = keep(_linked(keep(_named_pairs(met), "similarity"), texts), "similarity")
     found = keep(components(links), "similarity")
-
-    placed = met.join(found.withColumnRenamed("node", "key"), "key", "left").select(
-        "signature", "key", F.coalesce("component", "key").alias("class"))
-    mixed_up = placed.groupBy("signature").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y")
-    placed = keep(placed.join(mixed_up.select("signature"), "signature"), "similarity")
-    one, two = placed.alias("one"), placed.alias("two")
-    rest = (one.join(two, F.expr("one.signature = two.signature AND one.key < two.key AND one.class != two.class"))
-            .select(F.col("one.key").alias("a"), F.col("two.key").alias("b")).distinct()
-            .join(first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    more = keep(_linked(keep(rest, "similarity"), texts), "similarity")
+    more = keep(_linked(keep(_rest_pairs(met, found), "similarity"), texts), "similarity")
     if not more.isEmpty():
-        found = keep(components(links.unionByName(more)), "similarity")
+        found = keep(components(found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                                .unionByName(more)), "similarity")
     return sets.select("doc_id", "n_shingles", "key").join(
         found.withColumnRenamed("node", "key"), "key", "left").select(
         "doc_id", "n_shingles", "key", F.coalesce("component", "key").alias("class"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipledger.llm import decontamination, mixing, quality, secrets, similarity
+from clipledger.llm import decontamination, mixing, quality, secret_scan, similarity
 from clipledger.llm.text import keep, read_documents
 
 
@@ -26,7 +26,7 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def secret_scans(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark and count the characters anew."""
-    return secrets.redact(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return secret_scan.redact(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
