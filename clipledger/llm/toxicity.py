@@ -27,9 +27,9 @@ FITTED_ROWS = 1000
 FOLDS = 5
 #: Lengths of the word beginnings used as features.
 BEGINNINGS = (5, 6)
-#: A feature marks toxic words if it follows this many different words in toxic documents, and
-#: relatively this few in clean ones.
-LEAST_TOXIC, MOST_CLEAN = 6, 0.02
+#: A feature marks toxic words if it follows this many different words in toxic documents (in all,
+#: and per document), and relatively this few in clean ones.
+LEAST_TOXIC, LEAST_SHARE, MOST_CLEAN = 6, 0.015, 0.02
 STEPS, RATE, DECAY = 40, 1.0, 1e-4
 #: Weight for toxic over clean that every word starts from, so that even very long clean texts score low.
 BIAS = -12.0
@@ -112,7 +112,7 @@ class Tagger:
             for word, n in Counter(word for _, word in pairs).items():
                 counts[label].update(dict.fromkeys(features(word), n))
         sizes = [max(1, sum(label == k for _, label in rows)) for k in (0, 1)]
-        marks = {f for f, n in counts[1].items() if f and n >= LEAST_TOXIC
+        marks = {f for f, n in counts[1].items() if f and n >= max(LEAST_TOXIC, LEAST_SHARE * sizes[1])
                  and counts[0][f] / sizes[0] <= MOST_CLEAN * n / sizes[1]}
         used = {f: i for i, f in enumerate(f for f in counts[0] | counts[1] if f and counts[0][f] + counts[1][f] >= 3)}
         words, lengths, per_text = _sequences([text for text, _ in rows])
