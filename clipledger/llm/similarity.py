@@ -26,10 +26,10 @@ PERCENT = 80
 #: Size bands grow by this factor; a set near the end of its band also signs for the next.
 BAND = 2.0
 #: Shingles in a part, for the largest sets of a band; sets of few shingles use smaller parts.
-PART = 7.0
+PART = 5.0
 #: Signatures a set gives per band, from as many ways of dealing the shingles as that takes.  At
-#: a similarity of 0.8 one agrees with a chance over 0.2, so all fail to with one under 1e-9.
-SIGNATURES = 100
+#: a similarity of 0.8 one agrees with a chance of about a third, so all fail to with one near 1e-11.
+SIGNATURES = 64
 #: Bits of the sketch that rules out most unlike candidates, and how many may differ.  At a
 #: similarity of 0.8 a bit differs with chance 0.1, so more differ with a chance under 1e-9.
 BITS = 128
@@ -62,14 +62,14 @@ def signatures(shingle_set: np.ndarray) -> np.ndarray:
     for band in range(own, above + 1):
         largest = BAND ** (band + 1)
         parts = int(np.ceil(largest / min(PART, max(1.0, largest / 4))))
-        ways = -(-SIGNATURES // parts)
-        for way in range(ways):
-            part = mixed(shingle_set + np.uint64(way + 1)) % np.uint64(parts)
-            used = np.flatnonzero(part < SIGNATURES)
-            sums = np.zeros(min(parts, SIGNATURES), np.uint64)
-            np.add.at(sums, part[used].astype(np.intp), values[used])
-            place = np.flatnonzero(sums).astype(np.uint64)
-            found.append(mixed(sums[sums != 0] ^ mixed(place + np.uint64((band << 40) + (way << 20)))))
+        ways = np.arange(-(-SIGNATURES // parts), dtype=np.uint64)
+        part = mixed(shingle_set[None, :] + ways[:, None] + np.uint64(1)) % np.uint64(parts)
+        used = part < SIGNATURES
+        width = min(parts, SIGNATURES)
+        sums = np.zeros(len(ways) * width, np.uint64)
+        np.add.at(sums, (part + ways[:, None] * np.uint64(width))[used].astype(np.intp), np.broadcast_to(values, part.shape)[used])
+        place = np.flatnonzero(sums)
+        found.append(mixed(sums[place] ^ mixed(place.astype(np.uint64) + np.uint64(band << 40))))
     return np.concatenate(found)
 
 
@@ -183,10 +183,13 @@ def classes(docs: DataFrame) -> DataFrame:
     in full, except in signatures where over CROWD sets meet.
     """
     sets = keep(_sets(docs), "similarity")
-    signs = sets.where("key IS NOT NULL").select("key", "bits_0", "bits_1", F.explode("signatures").alias("signature"))
-    signs = signs.distinct()
-    shared = signs.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1")
-    met = keep(signs.join(shared, "signature"), "similarity")
+    signs = sets.where("key IS NOT NULL").select("key", F.explode("signatures").alias("signature"))
+    shared = (signs.groupBy("signature").agg(F.min("key").alias("x"), F.max("key").alias("y"))
+              .where("x != y").select("signature"))
+    met = signs.join(shared, "signature").distinct()
+    bits = sets.where("key IS NOT NULL").select("key", "bits_0", "bits_1").distinct()
+    met = keep(met.join(bits, "key"), "similarity")
+    met = keep(met.join(met.groupBy("signature").agg(F.count("*").alias("n")), "signature"), "similarity")
     texts = _texts(docs, met, sets)
     links = keep(_linked(keep(_named_pairs(met), "similarity"), texts), "similarity")
     found = keep(components(links), "similarity")
