@@ -40,12 +40,12 @@ def month_number(c: Column | str) -> Column:
 def lenient_date(c: Column | str, patterns: Sequence[str] = CATALOGUE_DATE_PATTERNS) -> Column:
     """Read date text written in any of ``patterns``; other text gives NULL.
 
-    Each pattern must match the whole text.  The first pattern that reads the
+    Each pattern must match the whole text, which starts with a digit.  The first pattern that reads the
     text wins.  Impossible days (2023-02-30) and junk give NULL instead of an
     error, so one bad line never fails a load.
     """
     col = _col(c)
-    return F.coalesce(*[F.try_to_date(col, p) for p in patterns])
+    return F.when(col.rlike("^[0-9]"), F.coalesce(*[F.try_to_date(col, p) for p in patterns]))
 
 
 def unparsed_date_counts(df: DataFrame, columns: Iterable[str],

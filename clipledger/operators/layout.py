@@ -33,13 +33,13 @@ def compact(df: DataFrame, location: str, partition_by: Sequence[str],
 
 
 def _bucket_bounds(df: DataFrame, column: str, buckets: int, sample_rows: int) -> list:
-    """Sorted range boundaries of ``column`` from a bounded sample (at most ``buckets - 1``)."""
+    """Sorted range boundaries of ``column`` from a sample of about ``sample_rows`` (at most ``buckets - 1``)."""
     total = df.count()
     if total == 0:
         return []
     fraction = min(1.0, sample_rows / total)
     sample = (df.select(column).where(F.col(column).isNotNull())
-              .sample(False, fraction, seed=17).distinct().orderBy(column).limit(sample_rows))
+              .sample(False, fraction, seed=17).distinct().orderBy(column))
     values = [r[0] for r in sample.collect()]
     if len(values) <= 1:
         return values

@@ -1,20 +1,10 @@
-"""Bounded-memory summaries: heavy hitters and distinct-count estimates.
-
-``heavy_hitters`` keeps a Misra-Gries summary per Arrow batch stream of each
-partition (at most ``ceil(1/epsilon)`` counters), merges the partition summaries
-with a grouped sum, and reports labels whose estimate clears
-``(phi - epsilon) * N``.  Each estimate undercounts by at most ``epsilon * N``,
-so every label with ``phi * N`` rows is reported and none below
-``(phi - epsilon) * N`` is.
-"""
+"""Bounded-memory summaries: heavy hitters and distinct-count estimates."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,35 +13,22 @@ from clipledger.functions.dates import day_key
 
 def heavy_hitters(df: DataFrame, column: str, phi: float = 0.005,
                   epsilon: float = 0.001) -> DataFrame:
-    """Values of ``column`` (non-NULL) with at least ``phi`` of the rows, and estimated counts."""
-    capacity = math.ceil(1.0 / epsilon)
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            values = batch[column]
-            counts = values.value_counts(sort=False, dropna=True).astype("int64")
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                # Subtract the (capacity+1)-th largest counter from all and drop
-                # the ones that fall to zero: the mergeable Misra-Gries step.
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        yield pd.DataFrame({column: counters.index.astype(object),
-                            "estimate": counters.values.astype("int64")})
-
-    values = df.where(F.col(column).isNotNull()).select(column)
-    schema = f"`{column}` STRING, estimate BIGINT"
-    summaries = values.mapInPandas(summarise, schema)
-    merged = summaries.groupBy(column).agg(F.sum("estimate").alias("estimate"))
-    # N comes from a columnar count of the same rows, not from the summaries,
-    # so the Python pass runs once.
-    total = values.select(F.count(F.lit(1))).scalar()
+    """Values of ``column`` (non-NULL) with at least ``phi`` of the rows, and estimated counts.
+
+    Spark's frequent-items sketch tracks enough values that an estimate exceeds
+    the true count by at most ``epsilon`` of the rows.  So every value with
+    ``phi`` of the rows is reported, and none below ``phi - epsilon``.
+    """
+    tracked = math.ceil(5 / epsilon)
+    reported = math.ceil(1 / (phi - epsilon))
+    name = column.replace("`", "``")
+    found = df.where(F.col(column).isNotNull()).agg(
+        F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(`{name}`, {reported}, {tracked})").alias("top"))
     # Exact decimal threshold, so a count on the boundary is not lost to rounding.
-    share = F.lit(Decimal(str(phi)) - Decimal(str(epsilon))).cast("decimal(20,18)")
-    return (merged.where(F.col("estimate") >= total * share)
-            .select(column, F.col("estimate").alias("estimated_count")))
+    share = F.lit(Decimal(str(phi))).cast("decimal(20,18)")
+    return (found.select("total", F.explode("top").alias("top"))
+            .where(F.col("top.count") >= F.col("total") * share)
+            .select(F.col("top.item").alias(column), F.col("top.count").alias("estimated_count")))
 
 
 def distinct_per_group(df: DataFrame, group_cols: list, column: str,

@@ -9,7 +9,7 @@ the stored tables of a tables folder and run the report over all of them.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,43 +39,47 @@ def _month_numbers(lo: dt.date, hi: dt.date) -> list[int]:
     return sorted(set(months))
 
 
-def date_range_filter(df: DataFrame, lo, hi, date_col: str = "date") -> Column:
-    """Inclusive date range as a typed predicate, plus bounds on a month partition key.
+def date_range_filter(lo, hi, date_col: str = "date", derived_keys: Sequence[str] = ()) -> Column:
+    """Inclusive date range as a typed predicate, plus bounds on month partition keys.
 
     A typed ``between`` on the DATE column is pushed into the Parquet scan as
-    two bounds.  When the table is partitioned on a month key (``month`` as the
-    month number or ``partition_dt`` as ``yyyyMM``), the matching key predicate
-    is added so that only the partitions of the range are listed and read.
+    two bounds.  ``derived_keys`` names the partition keys that the caller knows
+    to be derived from the date (``month`` as the month number, ``partition_dt``
+    as ``yyyyMM``); only the partitions of the range are then listed and read.
+    Without it no such column is trusted, since a merged table may store a month
+    that disagrees with the date.
     """
     lo, hi = _as_date(lo), _as_date(hi)
     cond = F.col(date_col).between(F.lit(lo), F.lit(hi))
-    if "month" in df.columns and dict(df.dtypes)["month"] == "int":
+    if "month" in derived_keys:
         cond = cond & F.col("month").isin(_month_numbers(lo, hi))
-    if "partition_dt" in df.columns and dict(df.dtypes)["partition_dt"] == "string":
+    if "partition_dt" in derived_keys:
         cond = cond & F.col("partition_dt").between(lo.strftime("%Y%m"), hi.strftime("%Y%m"))
     return cond
 
 
 def revenue_by_video(revenue: DataFrame, catalogue: DataFrame, channel_id: str,
-                     content_code: str, date_from, date_to) -> DataFrame:
+                     content_code: str, date_from, date_to,
+                     derived_keys: Sequence[str] = ()) -> DataFrame:
     """Partner revenue per video and title for one channel and content code, highest first.
 
     A revenue row counts once per catalogue row with the same channel and video
     whose content code is ``content_code``; a video under another channel, or
     missing from the catalogue, is left out.  A retitled video gives one row per
-    title.  Sums are of the delivered FLOAT values, widened to DOUBLE.
+    title.  Sums are of the delivered FLOAT values, widened to DOUBLE.  Revenue is
+    summed per video before the join, so only those sums are shuffled.
+    ``derived_keys`` is that of ``date_range_filter``.
     """
+    revenue_sum = F.sum(F.col("estimated_partner_revenue").cast("double")).alias("estimated_partner_revenue")
     facts = (revenue
-             .where(date_range_filter(revenue, date_from, date_to)
+             .where(date_range_filter(date_from, date_to, derived_keys=derived_keys)
                     & (F.col("channel_id") == channel_id))
-             .select("channel_id", "video_id", "video_title", "estimated_partner_revenue"))
+             .groupBy("channel_id", "video_id", "video_title").agg(revenue_sum))
     videos = (catalogue
               .where((F.col("channel_id") == channel_id) & (F.col("cnts_cd") == content_code))
               .select("channel_id", "video_id", "cnts_cd"))
     return (facts.join(videos, ["channel_id", "video_id"], "inner")
-            .groupBy("video_id", "video_title", "channel_id", "cnts_cd")
-            .agg(F.sum(F.col("estimated_partner_revenue").cast("double"))
-                 .alias("estimated_partner_revenue"))
+            .groupBy("video_id", "video_title", "channel_id", "cnts_cd").agg(revenue_sum)
             .orderBy(F.desc_nulls_last("estimated_partner_revenue"),
                      F.asc_nulls_first("video_id"), F.asc_nulls_first("video_title")))
 
@@ -185,12 +189,11 @@ def revenue_without_catalogue(revenue: DataFrame, catalogue: DataFrame) -> DataF
     """
     pairs = catalogue.select("channel_id", "video_id").where(
         F.col("channel_id").isNotNull() & F.col("video_id").isNotNull()).distinct()
-    unmatched = (revenue.select("channel_id", "video_id", "estimated_partner_revenue")
-                 .join(pairs, ["channel_id", "video_id"], "left_anti")
-                 .groupBy("channel_id", "video_id")
+    unmatched = (revenue.groupBy("channel_id", "video_id")
                  .agg(F.count(F.lit(1)).alias("rows"),
                       F.sum(F.col("estimated_partner_revenue").cast("double"))
-                      .alias("estimated_partner_revenue")))
+                      .alias("estimated_partner_revenue"))
+                 .join(pairs, ["channel_id", "video_id"], "left_anti"))
     known = (catalogue.select("video_id").where(F.col("video_id").isNotNull()).distinct()
              .withColumn("known_video", F.lit(True)))
     return (unmatched.join(known, "video_id", "left")
@@ -245,33 +248,19 @@ def _canonical(df: DataFrame) -> list:
 def repeated_rows(tables: Mapping[str, DataFrame], file_col: str = "source_file") -> DataFrame:
     """Per table and landed file: rows, and rows minus distinct rows (NULL = NULL, NaN = NaN).
 
-    Exact, without shuffling whole rows.  Every table is reduced to narrow
-    (table, file, 64-bit row hash) rows, stacked and counted per hash; a row
-    whose hash occurs once in its file is distinct for certain.  Only rows
-    sharing a hash (the repeats, plus any hash collision) are then grouped on
-    every column to count their distinct rows.
+    Every row is reduced to its table, file and two 64-bit hashes, and rows with
+    the same ones count as equal; whole rows are never shuffled.  Which columns
+    are NULL is hashed too, as the hash functions skip NULL values.
     """
-    narrow, hashed = None, {}
+    narrow = None
     for name, df in tables.items():
-        hashed[name] = df.withColumn("_h", F.xxhash64(*_canonical(df)))
-        part = hashed[name].select(F.lit(name).alias("table_name"), file_col, "_h")
+        values = [*_canonical(df), *[F.col(c).isNull() for c in df.columns]]
+        part = df.select(F.lit(name).alias("table_name"), file_col,
+                         F.xxhash64(*values).alias("h1"), F.xxhash64(F.lit(1), *values).alias("h2"))
         narrow = part if narrow is None else narrow.unionByName(part)
-    per_hash = narrow.groupBy("table_name", file_col, "_h").agg(F.count(F.lit(1)).alias("n"))
-    per_file = per_hash.groupBy("table_name", file_col).agg(
-        F.sum("n").alias("rows"), F.count_if(F.col("n") == 1).alias("single"))
-    shared = per_hash.where(F.col("n") > 1)
-    exact = None
-    for name, df in hashed.items():
-        keys = shared.where(F.col("table_name") == name).select(file_col, "_h")
-        candidates = df.join(keys, [file_col, "_h"], "left_semi").drop("_h")
-        part = (candidates.distinct().groupBy(file_col)
-                .agg(F.count(F.lit(1)).alias("shared_distinct"))
-                .select(F.lit(name).alias("table_name"), file_col, "shared_distinct"))
-        exact = part if exact is None else exact.unionByName(part)
-    return (per_file.join(exact, ["table_name", file_col], "left")
-            .select("table_name", file_col, "rows",
-                    (F.col("rows") - F.col("single")
-                     - F.coalesce(F.col("shared_distinct"), F.lit(0))).alias("repeated_rows")))
+    return (narrow.groupBy("table_name", file_col, "h1", "h2").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("table_name", file_col)
+            .agg(F.sum("n").alias("rows"), (F.sum("n") - F.count(F.lit(1))).alias("repeated_rows")))
 
 
 def duplicate_report_rows(reports: Mapping[str, DataFrame]) -> DataFrame:

@@ -64,3 +64,9 @@ def test_conform_casts_by_name_and_fills_missing(spark):
     out = conform(df, struct("a STRING, b INT, c DOUBLE"))
     assert out.dtypes == [("a", "string"), ("b", "int"), ("c", "double")]
     assert tuple(out.first()) == (None, 7, 1.5)
+
+
+def test_lenient_date_rejects_signed_years(spark):
+    from clipledger.functions.dates import lenient_date
+    rows = spark.createDataFrame([("-2023-10-05",), ("+12023-10-05",), ("2023-10-05",)], "t string")
+    assert [r[0] is None for r in rows.select(lenient_date("t")).collect()] == [True, True, False]

@@ -116,3 +116,11 @@ def test_json_export_round_trip_and_empty_table(spark, scratch):
                               comment="empty")
     assert spark.table("empty_audience").count() == 0
     assert spark.table("empty_audience").columns == schemas.DEMOGRAPHICS.fieldNames()
+
+
+def test_headerless_files_keep_rows_whose_first_value_holds_a_carriage_return(spark, scratch):
+    from clipledger.sources.landing import read_landed, write_landed
+    rows = [("a\rb", "1"), ("c\r\nd", "2"), ("e\nf", "3")]
+    table = spark.createDataFrame(rows, "name string, n string").coalesce(1)
+    write_landed(table, f"{scratch}/out", header=False)
+    assert sorted(map(tuple, read_landed(spark, f"{scratch}/out", table.schema, header=False).collect())) == sorted(rows)

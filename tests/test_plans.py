@@ -38,7 +38,7 @@ def test_revenue_ranking_prunes_month_partitions(spark, sf001, scratch):
     revenue.write.partitionBy("month").parquet(f"{scratch}/revenue")
     stored = spark.read.parquet(f"{scratch}/revenue")
     df = revenue_by_video(stored, T.read_table(spark, sf001, T.CATALOGUE), "UCx", "Kx",
-                          dt.date(2023, 9, 28), dt.date(2023, 10, 2))
+                          dt.date(2023, 9, 28), dt.date(2023, 10, 2), derived_keys=["month"])
     plan = plan_of(df)
     filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
     assert any("month" in line and "IN (9,10)" in line.replace(", ", ",") for line in filters)
@@ -85,8 +85,16 @@ def test_revenue_ranking_prunes_year_month_text_partitions(spark, sf001, scratch
     revenue.write.partitionBy("partition_dt").parquet(f"{scratch}/revenue")
     stored = spark.read.schema(revenue.schema).parquet(f"{scratch}/revenue")
     df = revenue_by_video(stored, T.read_table(spark, sf001, T.CATALOGUE), "UCx", "Kx",
-                          dt.date(2023, 9, 28), dt.date(2023, 10, 2))
+                          dt.date(2023, 9, 28), dt.date(2023, 10, 2), derived_keys=["partition_dt"])
     filters = [line for line in plan_of(df).splitlines() if line.startswith("PartitionFilters")]
     assert any("partition_dt" in line and "202309" in line and "202310" in line
                for line in filters)
     assert df.collect() == []
+
+
+def test_date_range_ignores_a_month_that_disagrees_with_the_date(spark):
+    from clipledger.plans.reports import date_range_filter
+    rows = [(dt.date(2023, 10, 5), 10), (dt.date(2023, 10, 6), 9), (dt.date(2023, 9, 30), 10)]
+    table = spark.createDataFrame(rows, "date date, month int")
+    found = table.where(date_range_filter("2023-10-01", "2023-10-31")).collect()
+    assert sorted(r["month"] for r in found) == [9, 10]
