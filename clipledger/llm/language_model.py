@@ -25,9 +25,9 @@ from clipledger.llm.text import keep, lowered_words, mixed, read_documents, sign
 ORDER = 5
 #: Ratio between the counts of neighbouring levels.
 BASE = 1.3
-#: Filter bits per entry and hash functions: under 1 wrong answer in 1,000.
+#: Filter bits per entry and hash functions: about 1 wrong answer in 700.
 ENTRY_BITS = 16
-HASHES = 7
+HASHES = 5
 #: Weight of the shorter n-gram's probability, in counts.
 PRIOR = 5.0
 #: Words whose counts go to the tasks at once; a larger vocabulary takes several passes.
@@ -182,7 +182,7 @@ def _score_block(docs: DataFrame, words: DataFrame, letters: DataFrame, block: i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
+            for part in (batch.slice(i, 4000) for i in range(0, batch.num_rows, 4000)):
                 texts = [[*lowered_words(text), END] for text in text_bytes(part.column("text"))]
                 number: dict[bytes, int] = {}
                 tokens = np.fromiter((number.setdefault(w, len(number)) for text in texts for w in text), np.int64)
