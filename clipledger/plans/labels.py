@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from clipledger.operators import profiling, sketches
 from clipledger.session import fresh_folder
@@ -46,6 +47,41 @@ def save_training_sets(activity: DataFrame, location_root: str,
     return names
 
 
+def under_sampled(activity: DataFrame, k: int = 200, seed: int = 17) -> DataFrame:
+    """As many random rows of each of the ``k`` most frequent labels as the smallest of them has.
+
+    Every row draws a number and each label's lowest draws are kept.  Rows that
+    draw far too high to be among them (by over eight standard deviations) are
+    dropped in the scan, so only little more than the result is shuffled and
+    ranked.
+    """
+    everything = Window.partitionBy()  # over the k chosen labels only
+    chosen = profiling.top_k(activity, k).withColumn("_size", F.min("count").over(everything))
+    enough = F.col("_size") + 8 * F.sqrt("_size") + 50
+    drawn = (profiling.labelled(activity).withColumn("_draw", F.rand(seed))
+             .join(F.broadcast(chosen), profiling.LABEL).where(F.col("_draw") * F.col("count") <= enough))
+    place = F.row_number().over(Window.partitionBy(profiling.LABEL).orderBy("_draw"))
+    return drawn.withColumn("_place", place).where("_place <= _size").select(*activity.columns)
+
+
+def backfill_labels(activity: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The activity rows with missing program labels filled where the video has one known label.
+
+    A video's known labels are those of its other activity rows and its content
+    names in the catalogue.  With none or several the label stays NULL.
+    ``label_filled`` marks the filled rows.  Only unlabelled rows are joined.
+    """
+    video = ["channel_id", "video_id"]
+    known = (profiling.labelled(activity).select(*video, F.col(profiling.LABEL).alias("_label"))
+             .unionByName(catalogue.where(F.col("cnts_nm").isNotNull()).select(*video, F.col("cnts_nm").alias("_label")))
+             .groupBy(*video).agg(F.min("_label").alias("_label"), F.max("_label").alias("_last"))
+             .where("_label = _last").drop("_last"))
+    filled = (activity.where(F.col(profiling.LABEL).isNull()).join(known, video, "left")
+              .withColumns({profiling.LABEL: F.col("_label"), "label_filled": F.col("_label").isNotNull()}))
+    return (profiling.labelled(activity).withColumn("label_filled", F.lit(False))
+            .unionByName(filled.select(*activity.columns, "label_filled")))
+
+
 def _activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.read_table(spark, tables_dir, T.ACTIVITY)
 
@@ -86,6 +122,23 @@ def top_k_class_dataset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(names[200])
 
 
+def undersampled_class_dataset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save and return a training table with equally many rows of each of the 200 largest classes."""
+    name = "activity_balanced200_class_dataset"
+    replace_table(under_sampled(_activity(spark, tables_dir)), name, f"{fresh_folder(spark, 'training_sets')}/{name}",
+                  comment="Equally many labelled activity rows of the 200 most frequent program labels")
+    return spark.table(name)
+
+
+def program_label_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save and return the activity report with program labels recovered from the same video."""
+    name = "activity_backfilled_labels"
+    replace_table(backfill_labels(_activity(spark, tables_dir), T.read_table(spark, tables_dir, T.CATALOGUE)),
+                  name, f"{fresh_folder(spark, 'label_backfill')}/{name}",
+                  comment="Activity report with missing program labels filled from the same video")
+    return spark.table(name)
+
+
 def approx_top_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heavy program labels (at least 0.5 % of rows) and their estimated counts."""
     return sketches.heavy_hitters(_activity(spark, tables_dir), "program_title",
@@ -141,3 +194,14 @@ TABLE_SHAPE_SQL = "SELECT count(*) AS rows, 46 AS columns FROM activity_report"
 DISTINCT_COUNT_SQL = """
 SELECT count(*) AS distinct_values FROM (SELECT DISTINCT program_title FROM activity_report)
 """
+
+PROGRAM_LABEL_BACKFILL_SQL = """
+WITH k AS (
+  SELECT channel_id, video_id, min(label) AS label
+  FROM (SELECT channel_id, video_id, program_title AS label FROM activity_report
+        UNION ALL SELECT channel_id, video_id, cnts_nm FROM video_catalog)
+  WHERE label IS NOT NULL GROUP BY ALL HAVING count(DISTINCT label) = 1)
+SELECT a.* REPLACE (coalesce(a.program_title, k.label) AS program_title),
+       a.program_title IS NULL AND k.label IS NOT NULL AS label_filled
+FROM activity_report a LEFT JOIN k ON a.channel_id = k.channel_id AND a.video_id = k.video_id
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from clipledger import schemas
 from clipledger.functions.dates import day_key
 from clipledger.session import fresh_folder
 from clipledger.sinks.tables import create_table_if_absent, replace_json
@@ -88,10 +89,11 @@ def publish_ranking(ranking: DataFrame, json_folder: str, table_name: str,
                     table_location: str) -> None:
     """Export a ranking as JSON lines (replacing the folder) and keep a table of it.
 
-    The table is created from the same query only if it does not exist yet.
+    The table is created from the exported rows only if it does not exist yet.
     """
     replace_json(ranking, json_folder)
-    create_table_if_absent(ranking, table_name, table_location,
+    exported = read_ranking_json(ranking.sparkSession, json_folder)
+    create_table_if_absent(exported, table_name, table_location,
                            comment="Partner revenue per video and title, highest first")
 
 
@@ -245,18 +247,25 @@ def _canonical(df: DataFrame) -> list:
     return cols
 
 
+def row_hashes(df: DataFrame) -> dict[str, Column]:
+    """Two 64-bit hashes of a whole row, equal for equal rows (NULL = NULL, NaN = NaN, 0 = -0).
+
+    Which columns are NULL is hashed too, as the hash functions skip NULL values.
+    """
+    values = [*_canonical(df), *[F.col(c).isNull() for c in df.columns]]
+    return {"h1": F.xxhash64(*values), "h2": F.xxhash64(F.lit(1), *values)}
+
+
 def repeated_rows(tables: Mapping[str, DataFrame], file_col: str = "source_file") -> DataFrame:
     """Per table and landed file: rows, and rows minus distinct rows (NULL = NULL, NaN = NaN).
 
     Every row is reduced to its table, file and two 64-bit hashes, and rows with
-    the same ones count as equal; whole rows are never shuffled.  Which columns
-    are NULL is hashed too, as the hash functions skip NULL values.
+    the same ones count as equal; whole rows are never shuffled.
     """
     narrow = None
     for name, df in tables.items():
-        values = [*_canonical(df), *[F.col(c).isNull() for c in df.columns]]
         part = df.select(F.lit(name).alias("table_name"), file_col,
-                         F.xxhash64(*values).alias("h1"), F.xxhash64(F.lit(1), *values).alias("h2"))
+                         *[h.alias(column) for column, h in row_hashes(df).items()])
         narrow = part if narrow is None else narrow.unionByName(part)
     return (narrow.groupBy("table_name", file_col, "h1", "h2").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("table_name", file_col)
@@ -286,6 +295,43 @@ def late_report_rows(reports: Mapping[str, DataFrame]) -> DataFrame:
             .groupBy("feed", "days_late").agg(F.count(F.lit(1)).alias("rows")))
 
 
+def ad_manager_performance(revenue: DataFrame) -> DataFrame:
+    """Ad-manager impressions, clicks and revenue per channel and month, next to partner revenue.
+
+    Only rows with a value in some ``admanager_`` column count.  ``ctr`` is clicks
+    by impressions of the whole group, NULL without impressions.
+    """
+    carried = F.coalesce(*[F.col(c).cast("string") for c in revenue.columns if c.startswith("admanager_")])
+    total = {"impressions": "admanager_total_impressions", "clicks": "admanager_total_clicks",
+             "ad_manager_revenue": "admanager_total_cpm_cpc_revenue",
+             "estimated_partner_revenue": "estimated_partner_revenue"}
+    return (revenue.where(carried.isNotNull())
+            .groupBy("channel_id", day_key("date", "yyyyMM").alias("month"))
+            .agg(*[F.sum(F.col(c).cast("double")).alias(name) for name, c in total.items()])
+            .select("channel_id", "month", "impressions", "clicks",
+                    F.try_divide("clicks", "impressions").alias("ctr"),
+                    "ad_manager_revenue", "estimated_partner_revenue"))
+
+
+def tag_performance(catalogue: DataFrame, activity: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Videos, views and partner revenue per catalogue tag, tags without any report row included.
+
+    A video is a channel and video id; its tags are the non-empty texts between
+    the commas of ``video_tags``, each counted once.  A video's figures count in
+    full for each of its tags.  Reports are summed per video before the join.
+    """
+    video = ["channel_id", "video_id"]
+    tags = (catalogue.select(*video, F.explode(F.split("video_tags", ",")).alias("tag"))
+            .where(F.col("tag") != "").distinct())
+    views, earned = F.col("views").cast("bigint"), F.col("estimated_partner_revenue").cast("double")
+    figures = (activity.select(*video, views.alias("views"), F.lit(None).cast("double").alias("revenue"))
+               .unionByName(revenue.select(*video, F.lit(None).cast("bigint").alias("views"), earned.alias("revenue")))
+               .groupBy(*video).agg(F.sum("views").alias("views"), F.sum("revenue").alias("revenue")))
+    return (tags.join(figures, video, "left").groupBy("tag")
+            .agg(F.count(F.lit(1)).alias("videos"), F.sum("views").alias("views"),
+                 F.sum("revenue").alias("estimated_partner_revenue")))
+
+
 def revenue_per_thousand_views(activity: DataFrame, revenue: DataFrame) -> DataFrame:
     """Views, partner revenue and revenue per thousand views per channel and month.
 
@@ -410,15 +456,17 @@ def subscriber_churn_by_video(activity: DataFrame, top: int = 10) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs over a tables folder
 
-def revenue_by_video_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scheduled revenue ranking: export as JSON, keep a table, return the exported rows.
+def revenue_by_video_job(spark: SparkSession, tables_dir: str, channel: str = RANKING_CHANNEL,
+                         content_code: str = RANKING_CONTENT_CODE, date_from: dt.date | str = RANKING_FROM,
+                         date_to: dt.date | str = RANKING_TO) -> DataFrame:
+    """Revenue ranking: export as JSON, keep a table, return the exported rows.
 
-    The ranking runs once, into the export; the rows returned are the export
-    read back and put in ranking order, so the revenue table is not scanned twice.
+    The ranking runs once, into the export; the table and the rows returned are
+    the export read back, so the revenue table is not scanned twice.
     """
     ranking = revenue_by_video(T.read_table(spark, tables_dir, T.REVENUE),
                                T.read_table(spark, tables_dir, T.CATALOGUE),
-                               RANKING_CHANNEL, RANKING_CONTENT_CODE, RANKING_FROM, RANKING_TO)
+                               channel, content_code, date_from, date_to)
     out = fresh_folder(spark, "revenue_by_video")
     publish_ranking(ranking, f"{out}/json", "revenue_by_video", f"{out}/table")
     return read_ranking_json(spark, f"{out}/json").orderBy(
@@ -516,6 +564,17 @@ def revenue_per_thousand_views_job(spark: SparkSession, tables_dir: str) -> Data
                                       T.read_table(spark, tables_dir, T.REVENUE))
 
 
+def ad_manager_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ad-manager figures per channel and month, next to the partner revenue of the same rows."""
+    return ad_manager_performance(T.read_table(spark, tables_dir, T.REVENUE))
+
+
+def tag_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Videos, views and partner revenue per catalogue tag."""
+    return tag_performance(T.read_table(spark, tables_dir, T.CATALOGUE), T.read_table(spark, tables_dir, T.ACTIVITY),
+                           T.read_table(spark, tables_dir, T.REVENUE))
+
+
 def duplicate_report_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed files that repeat rows exactly, per report table."""
     return duplicate_report_rows(_reports(spark, tables_dir))
@@ -724,3 +783,31 @@ r AS (SELECT *, row_number() OVER (PARTITION BY channel_id, month ORDER BY net,
       FROM n WHERE net < 0)
 SELECT channel_id, month, rank, video_id, gained, lost, net, views FROM r WHERE rank <= 10
 """
+
+_AD_MANAGER_ROW = " OR ".join(
+    f"{c} IS NOT NULL" for c in schemas.REVENUE.fieldNames() if c.startswith("admanager_"))
+
+AD_MANAGER_PERFORMANCE_SQL = f"""
+SELECT channel_id, strftime(date, '%Y%m') AS month,
+       sum(CAST(admanager_total_impressions AS DOUBLE)) AS impressions,
+       sum(CAST(admanager_total_clicks AS DOUBLE)) AS clicks,
+       sum(CAST(admanager_total_clicks AS DOUBLE))
+         / nullif(sum(CAST(admanager_total_impressions AS DOUBLE)), 0) AS ctr,
+       sum(CAST(admanager_total_cpm_cpc_revenue AS DOUBLE)) AS ad_manager_revenue,
+       sum(CAST(estimated_partner_revenue AS DOUBLE)) AS estimated_partner_revenue
+FROM revenue_report WHERE {_AD_MANAGER_ROW}
+GROUP BY ALL
+"""
+
+TAG_PERFORMANCE_SQL = """
+WITH t AS (
+  SELECT DISTINCT channel_id, video_id, tag
+  FROM (SELECT channel_id, video_id, unnest(string_split(video_tags, ',')) AS tag FROM video_catalog)
+  WHERE tag <> ''),
+a AS (SELECT channel_id, video_id, sum(views) AS views FROM activity_report GROUP BY ALL),
+r AS (SELECT channel_id, video_id, sum(CAST(estimated_partner_revenue AS DOUBLE)) AS revenue
+      FROM revenue_report GROUP BY ALL)
+SELECT tag, count(*) AS videos, sum(views)::BIGINT AS views, sum(revenue) AS estimated_partner_revenue
+FROM t LEFT JOIN a USING (channel_id, video_id) LEFT JOIN r USING (channel_id, video_id)
+GROUP BY tag
+"""

@@ -113,6 +113,20 @@ def insert_into(df: DataFrame, name: str) -> None:
     df.select(*target).write.insertInto(name)
 
 
+def append_by_position(df: DataFrame, name: str) -> None:
+    """Append to an existing table, binding columns by position whatever their names."""
+    partitions = {c.name for c in df.sparkSession.catalog.listColumns(name) if c.isPartition}
+    keys = [own for own, column in zip(df.columns, df.sparkSession.table(name).columns, strict=True)
+            if column in partitions]
+    _grouped_by_partition(df, keys).write.insertInto(name)
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that holds the files of table ``name``."""
+    return (spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}")
+            .where("col_name = 'Location'").select("data_type").first()[0])
+
+
 def replace_json(df: DataFrame, folder: str) -> None:
     """Export rows as JSON lines, replacing ``folder``."""
     df.write.mode("overwrite").json(folder)

@@ -9,9 +9,10 @@ Restarting from the same checkpoint resumes where the last run stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clipledger.plans.loads import Feed
+from clipledger.plans.loads import REVENUE_FEED, Feed
 from clipledger.sources.landing import LANDING_CSV_OPTIONS
 
 
@@ -60,3 +61,26 @@ def run_feed_ingest(spark: SparkSession, feed: Feed, folder: str, table_path: st
 def read_ingested(spark: SparkSession, feed: Feed, table_path: str) -> DataFrame:
     """The ingested table, with the partition key typed as declared (``07`` stays text)."""
     return spark.read.schema(feed.table_schema()).parquet(table_path).select(*feed.columns)
+
+
+def start_channel_revenue(spark: SparkSession, folder: str, sums_path: str, checkpoint: str) -> StreamingQuery:
+    """Add the revenue files landed under ``folder`` since the last run to the totals, then stop.
+
+    Each micro-batch stores its own sums per channel and day in a folder named
+    after the batch, which a repeated batch replaces, so no file counts twice.
+    Late rows just add to their day; no state is kept between batches.
+    """
+    def store(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy("channel_id", "date").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum(F.col("estimated_partner_revenue").cast("double")).alias("estimated_partner_revenue"))
+        sums.write.mode("overwrite").parquet(f"{sums_path}/batch={batch_id}")
+    return (feed_stream(spark, REVENUE_FEED, folder).writeStream.foreachBatch(store)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def channel_revenue(spark: SparkSession, sums_path: str) -> DataFrame:
+    """Current rows and partner revenue per channel and day, over all files read so far."""
+    sums = spark.read.schema("channel_id STRING, date DATE, rows BIGINT, estimated_partner_revenue DOUBLE").parquet(sums_path)
+    return sums.groupBy("channel_id", "date").agg(
+        F.sum("rows").alias("rows"), F.sum("estimated_partner_revenue").alias("estimated_partner_revenue"))

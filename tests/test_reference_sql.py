@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clipledger.plans import audience, catalogue, labels, reports
+from clipledger.plans import audience, catalogue, labels, reports, upkeep
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -71,6 +71,10 @@ CASES = {
                                     audience.AUDIENCE_PROFILE_BY_CHANNEL_SQL),
     "audience_restatement": (audience.audience_restatement_job,
                              audience.AUDIENCE_RESTATEMENT_SQL),
+    "ad_manager_performance": (reports.ad_manager_performance_job, reports.AD_MANAGER_PERFORMANCE_SQL),
+    "tag_performance": (reports.tag_performance_job, reports.TAG_PERFORMANCE_SQL),
+    "clean_revenue_report": (upkeep.clean_revenue_report_job, upkeep.CLEAN_REVENUE_REPORT_SQL),
+    "program_label_backfill": (labels.program_label_backfill_job, labels.PROGRAM_LABEL_BACKFILL_SQL),
 }
 
 
@@ -88,7 +92,8 @@ def test_job_matches_reference_sql(spark, sf001, duck, name):
                                   "program_revenue_by_month", "catalogue_change_history",
                                   "channel_revenue_trend", "revenue_restatement",
                                   "channel_country_mix", "subscriber_churn_by_video",
-                                  "audience_restatement"])
+                                  "audience_restatement", "ad_manager_performance", "tag_performance",
+                                  "clean_revenue_report", "program_label_backfill"])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     from tests.conftest import duck_for
     job, sql = CASES[name]
