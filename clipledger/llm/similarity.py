@@ -36,8 +36,11 @@ BITS = 128
 DIFFERING = 38
 #: Named sets that each set is compared with in full.
 LIKEST = 4
-#: Where more sets than this meet in a signature across classes, they are compared through named sets only.
+#: Where more sets than this meet in a signature across classes, they are compared in blocks.
 CROWD = 32
+#: About how many sets, and shingles of all its sets, a block has at most.
+BLOCK_SETS = 1000
+BLOCK_SHINGLES = 250_000
 
 _MULTIPLIERS = mixed(np.arange(1, BITS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -160,18 +163,87 @@ def _named_pairs(met: DataFrame) -> DataFrame:
             .select(F.least("near.key", "key").alias("a"), F.greatest("near.key", "key").alias("b")).distinct())
 
 
-def _rest_pairs(met: DataFrame, found: DataFrame) -> DataFrame:
-    """All pairs that meet in a signature but are not in one class yet, where no crowd meets."""
+def _placed(met: DataFrame, found: DataFrame) -> DataFrame:
+    """The sets of each signature with their class, in signatures where several classes meet."""
     placed = met.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn(
         "class", F.coalesce("component", "key"))
     several = placed.groupBy("signature").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y")
-    placed = keep(placed.where(F.col("n") <= CROWD).join(several.select("signature"), "signature"), "similarity")
+    return placed.join(several.select("signature"), "signature")
+
+
+def _rest_pairs(met: DataFrame, found: DataFrame) -> DataFrame:
+    """All pairs that meet in a signature but are not in one class yet, where no crowd meets."""
+    placed = keep(_placed(met.where(F.col("n") <= CROWD), found), "similarity")
     return (placed.alias("one").join(placed.alias("two"), F.expr(
         "one.signature = two.signature AND one.key < two.key AND one.class != two.class AND "
         + _differing("one", "two.bits_0", "two.bits_1") + f" <= {DIFFERING}"))
         .select(F.col("one.key").alias("a"), F.col("two.key").alias("b")).distinct())
 
 
+def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets share, as a matrix."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = times > 1
+    owner, column = owner[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(common.sum()), 2048):
+        here = slice(*np.searchsorted(column, [first, first + 2048]))
+        part = np.zeros((len(sets), 2048), np.float32)
+        part[owner[here], column[here] - first] = 1
+        shared += part @ part.T
+    np.fill_diagonal(shared, [len(s) for s in sets])
+    return shared
+
+
+def _block_links(block: pa.Table) -> pa.Table:
+    """Each set of two blocks with the first one that links within them lead to."""
+    keys, links = block.column("key").to_numpy(), {"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())}
+    if len(pc.unique(block.column("class"))) > 1:
+        sets = [s.values.to_numpy() for s in block.column("shingles")]
+        shared, sizes = shared_shingles(sets), np.array([len(s) for s in sets])
+        linked = 100 * shared >= PERCENT * (sizes[:, None] + sizes - shared)
+        first, before = np.arange(len(keys)), None
+        while before is None or (first != before).any():
+            before, first = first, np.where(linked, first, len(keys)).min(axis=1)
+        other = first != np.arange(len(keys))
+        links = {"a": keys[other], "b": keys[first[other]]}
+    return pa.table(links)
+
+
+def _crowd_links(met: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links across classes where crowds meet, from exact comparisons block by block.
+
+    Crowded signatures with the same most central set hold much the same sets,
+    so their sets are put together and compared once.  Every two blocks of such
+    a crowd are one group of bounded size, which returns at most a link a set.
+    """
+    central = met.groupBy("key").agg(F.sum("n").alias("central"))
+    placed = keep(_placed(met.where(F.col("n") > CROWD), found).select("signature", "key", "class"), "similarity")
+    hubs = (placed.join(central, "key").groupBy("signature")
+            .agg(F.max_by("key", F.struct("central", "key")).alias("hub")))
+    members = keep(placed.join(hubs, "signature").select("hub", "key", "class").distinct(), "similarity")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingles(lowered_words(text)) for text in text_bytes(batch.column("text"))]
+            ends = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.ListArray.from_arrays(
+                ends, signed(np.concatenate([np.empty(0, np.uint64), *sets])))], ["key", "shingles"])
+    sets = keep(texts.join(members.select("key").distinct(), "key", "left_semi").select("key", "text")
+                .mapInArrow(run, "key long, shingles array<long>"), "similarity")
+    sized = members.join(sets.select("key", F.size("shingles").alias("size")), "key")
+    blocks = sized.groupBy("hub").agg(F.greatest(
+        F.ceil(F.sum("size") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_SETS)).alias("blocks"))
+    own = F.pmod(F.xxhash64("key"), F.col("blocks"))
+    pairs = (sized.join(blocks, "hub").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .where((own != F.col("other")) | (F.col("blocks") == 1))
+             .select("hub", F.least(own, "other").alias("i"), F.greatest(own, "other").alias("j"), "key", "class"))
+    return pairs.join(sets, "key").groupBy("hub", "i", "j").applyInArrow(_block_links, "a long, b long")
+
+
 def classes(docs: DataFrame) -> DataFrame:
     """Set size, set key and class of every document row.
 
@@ -180,7 +252,7 @@ def classes(docs: DataFrame) -> DataFrame:
     as one set.  First each set is compared with the likest sets that its
     signatures name, which puts groups of near copies into one class without
     listing their pairs.  Sets that still meet across classes are then compared
-    in full, except in signatures where over CROWD sets meet.
+    in full: pair by pair where few meet, and in blocks where crowds do.
     """
     sets = keep(_sets(docs), "similarity")
     signs = sets.where("key IS NOT NULL").select("key", F.explode("signatures").alias("signature"))
@@ -193,10 +265,12 @@ def classes(docs: DataFrame) -> DataFrame:
     texts = _texts(docs, met, sets)
     links = keep(_linked(keep(_named_pairs(met), "similarity"), texts), "similarity")
     found = keep(components(links), "similarity")
-    more = keep(_linked(keep(_rest_pairs(met, found), "similarity"), texts), "similarity")
-    if not more.isEmpty():
-        found = keep(components(found.select(F.col("node").alias("a"), F.col("component").alias("b"))
-                                .unionByName(more)), "similarity")
+    for more in (lambda: _linked(keep(_rest_pairs(met, found), "similarity"), texts),
+                 lambda: _crowd_links(met, found, texts)):
+        links = keep(more(), "similarity")
+        if not links.isEmpty():
+            found = keep(components(found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                                    .unionByName(links)), "similarity")
     return sets.select("doc_id", "n_shingles", "key").join(
         found.withColumnRenamed("node", "key"), "key", "left").select(
         "doc_id", "n_shingles", "key", F.coalesce("component", "key").alias("class"))
