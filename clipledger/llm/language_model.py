@@ -28,6 +28,8 @@ BASE = 1.3
 #: Filter bits per entry and hash functions: about 1 wrong answer in 700.
 ENTRY_BITS = 16
 HASHES = 5
+#: Entries put into the filter at once, which bounds the memory that takes.
+PUT = 250_000
 #: Weight of the shorter n-gram's probability, in counts.
 PRIOR = 5.0
 #: Words whose counts go to the tasks at once; a larger vocabulary takes several passes.
@@ -68,8 +70,10 @@ class LogFrequencyFilter:
         size = int(levels.sum()) * ENTRY_BITS
         self.bits = np.zeros(max(64, size) // 8 + 1, np.uint8)
         for level in range(1, self.top + 1):
-            for place in self._places(hashes[levels >= level], level):
-                np.bitwise_or.at(self.bits, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
+            entries = hashes[levels >= level]
+            for at in range(0, len(entries), PUT):
+                for place in self._places(entries[at:at + PUT], level):
+                    np.bitwise_or.at(self.bits, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
 
     def _places(self, hashes: np.ndarray, level: int) -> Iterator[np.ndarray]:
         first = mixed(hashes + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
@@ -182,7 +186,7 @@ def _score_block(docs: DataFrame, words: DataFrame, letters: DataFrame, block: i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(i, 4000) for i in range(0, batch.num_rows, 4000)):
+            for part in (batch.slice(i, 2000) for i in range(0, batch.num_rows, 2000)):
                 texts = [[*lowered_words(text), END] for text in text_bytes(part.column("text"))]
                 number: dict[bytes, int] = {}
                 tokens = np.fromiter((number.setdefault(w, len(number)) for text in texts for w in text), np.int64)
