@@ -7,8 +7,11 @@ at an explicit location, so it lives in shared storage the caller chooses.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 
 def _quote(name: str) -> str:
@@ -23,16 +26,28 @@ def _grouped_by_partition(df: DataFrame, partition_by: Sequence[str],
     partitions small files).  By default a rebalance lets adaptive execution
     coalesce small partitions and split a skewed one over several tasks, which
     suits fact tables of any size.  ``spread`` instead hash-partitions into
-    exactly that many tasks; use it for dimension-sized tables with many small
-    partitions, where the file count, not the bytes, sets the write time.
+    exactly that many tasks; use it for tables with many small partitions, where
+    the file count, not the bytes, sets the write time.  A partition with more
+    rows than a task's even share is then dealt over all tasks.
     """
     if not partition_by:
         return df
     if spread:
-        return df.repartition(spread, *partition_by)
+        hot = F.lit(False)
+        for key in _large_partitions(df, partition_by, spread):
+            hot = hot | reduce(and_, [F.col(c).eqNullSafe(F.lit(key[c])) for c in partition_by])
+        share = F.when(hot, F.xxhash64(*df.columns)).otherwise(0)
+        return df.repartition(spread, *partition_by, share)
     return df.hint("rebalance", *partition_by)
 
 
+def _large_partitions(df: DataFrame, partition_by: Sequence[str], spread: int) -> list[Row]:
+    """Keys of the partitions that hold over 1/``spread`` of all rows, so fewer than ``spread``."""
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return (df.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") * spread > total).select(*partition_by).collect())
+
+
 def replace_table(df: DataFrame, name: str, location: str,
                   partition_by: Sequence[str] = (), comment: str | None = None,
                   max_records_per_file: int | None = None, spread: int | None = None) -> None:

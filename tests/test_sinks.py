@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import glob
 import itertools
+import os
+from collections import Counter
 
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from clipledger.operators import layout
-from clipledger.sinks.tables import insert_into, replace_table, table_comment
+from clipledger.sinks.tables import insert_into, replace_table, table_comment, write_new
 
 
 def test_replace_table_sets_partitions_schema_and_comment(spark, scratch):
@@ -66,3 +69,12 @@ def test_empty_table_keeps_schema_and_partitioning(spark, scratch):
     assert [c.name for c in spark.catalog.listColumns("to_empty") if c.isPartition] == ["month"]
     assert table_comment(spark, "to_empty") == "kept"
     assert spark.read.parquet(f"{scratch}/full").count() == 2
+
+
+def test_a_day_with_most_rows_is_written_by_several_tasks(spark, scratch):
+    rows = spark.range(4000).selectExpr("id", "if(id < 3000, null, concat('day ', id % 50)) as day")
+    write_new(rows, f"{scratch}/days", partition_by=["day"], spread=4)
+    files = Counter(os.path.basename(os.path.dirname(f)) for f in glob.glob(f"{scratch}/days/*/*.parquet"))
+    assert files.pop("day=__HIVE_DEFAULT_PARTITION__") == 4
+    assert len(files) == 50 and set(files.values()) == {1}
+    assert spark.read.parquet(f"{scratch}/days").count() == 4000
