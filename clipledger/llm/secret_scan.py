@@ -24,16 +24,18 @@ KINDS = ("assign", "access", "hex", "entropy")
 #: A run of characters that keys and tokens are written in, long enough to judge, with a digit.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,200}[0-9])[A-Za-z0-9+/_=-]{20,}"
 WIDTH = 20
-#: Character classes from narrow to wide, with the bits a character at which a window counts as random.
-CLASSES = (("0123456789", 3.1), ("0123456789abcdef", 3.2), ("0123456789ABCDEF", 3.2),
-           ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 3.9))
+#: Character classes from narrow to wide, with the bits a character at which a window counts as
+#: random: what 95 % of the windows of random strings of that class reach.
+CLASSES = (("0-9", 2.64), ("0-9a-f", 3.04), ("0-9A-F", 3.04), ("0-9a-fA-F", 3.27), ("a-z2-7", 3.48), ("A-Z2-7", 3.48),
+           ("0-9a-z", 3.54), ("0-9A-Z", 3.54), (r"A-Za-z0-9+/_=\-", 3.78))
+ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Harmless shapes: UUIDs, words or numbers joined by separators, and placeholders.
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
            r"^([A-Za-z]{0,12}|[0-9]{1,8})([-_/=+]+([A-Za-z]{0,12}|[0-9]{1,8}))+$",
            r"(?i)example|placeholder|changeme|xxxx|0{8}|1234567890")
 
 
-def _entropy(string: Column, alphabet: str) -> Column:
+def _entropy(string: Column, alphabet: str = ALPHABET) -> Column:
     """Highest entropy (bits a character) of the string's windows of WIDTH characters.
 
     The state is the count of every character in the window and the sum of
@@ -72,14 +74,13 @@ def _moved(state: Column, move: Column, i: Column, weight) -> Column:
 
 def looks_random(string: Column) -> Column:
     """Whether a window of the string reaches its class's entropy and no harmless shape fits."""
-    verdict = F.lit(False)
-    for alphabet, limit in reversed(CLASSES):
-        inside = string.rlike("^[" + alphabet.replace("-", r"\-") + "]+$")
-        verdict = F.when(inside, _entropy(string, alphabet) >= limit).otherwise(verdict)
+    limit = F.lit(CLASSES[-1][1])
+    for letters, bits in reversed(CLASSES[:-1]):
+        limit = F.when(string.rlike(f"^[{letters}]+$"), bits).otherwise(limit)
     harmless = F.lit(False)
     for shape in ALLOWED:
         harmless = harmless | string.rlike(shape)
-    return F.when(harmless, False).otherwise(verdict)
+    return F.when(harmless, False).otherwise(_entropy(string) >= limit)
 
 
 def _spans(text: Column, pattern: str, kind: str, good) -> Column:
