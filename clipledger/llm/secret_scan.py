@@ -29,10 +29,11 @@ WIDTH = 20
 CLASSES = (("0-9", 2.64), ("0-9a-f", 3.04), ("0-9A-F", 3.04), ("0-9a-fA-F", 3.27), ("a-z2-7", 3.48), ("A-Z2-7", 3.48),
            ("0-9a-z", 3.54), ("0-9A-Z", 3.54), (r"A-Za-z0-9+/_=\-", 3.78))
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-#: Harmless shapes: UUIDs, words or numbers joined by separators, and placeholders.
+#: Harmless shapes: UUIDs, and words or numbers joined by separators.
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-           r"^([A-Za-z]{0,12}|[0-9]{1,8})([-_/=+]+([A-Za-z]{0,12}|[0-9]{1,8}))+$",
-           r"(?i)example|placeholder|changeme|xxxx|0{8}|1234567890")
+           r"^([A-Za-z]{0,12}|[0-9]{1,8})([-_/=+]+([A-Za-z]{0,12}|[0-9]{1,8}))+$")
+#: Placeholders, which clear only the windows that they touch.
+PLACEHOLDER = r"(?i)example|placeholder|changeme|x{4,}|0{8,}|1234567890"
 
 
 def _entropy(string: Column, alphabet: str = ALPHABET) -> Column:
@@ -73,14 +74,20 @@ def _moved(state: Column, move: Column, i: Column, weight) -> Column:
 
 
 def looks_random(string: Column) -> Column:
-    """Whether a window of the string reaches its class's entropy and no harmless shape fits."""
-    limit = F.lit(CLASSES[-1][1])
-    for letters, bits in reversed(CLASSES[:-1]):
-        limit = F.when(string.rlike(f"^[{letters}]+$"), bits).otherwise(limit)
+    """Whether a window free of placeholders reaches its class's entropy and no harmless shape fits.
+
+    The class is that of the piece between placeholders in which the window lies.
+    """
+    def random(piece: Column) -> Column:
+        limit = F.lit(CLASSES[-1][1])
+        for letters, bits in reversed(CLASSES[:-1]):
+            limit = F.when(piece.rlike(f"^[{letters}]+$"), bits).otherwise(limit)
+        return F.when((F.length(piece) >= WIDTH) & piece.rlike("[0-9]"), _entropy(piece) >= limit).otherwise(False)
+
     harmless = F.lit(False)
     for shape in ALLOWED:
         harmless = harmless | string.rlike(shape)
-    return F.when(harmless, False).otherwise(_entropy(string) >= limit)
+    return F.when(harmless, False).otherwise(F.exists(F.split(string, PLACEHOLDER), random))
 
 
 def _spans(text: Column, pattern: str, kind: str, good) -> Column:
@@ -114,22 +121,37 @@ def _shape_spans(text: Column, kind: str, pattern: str, group: int, least: int)
         F.regexp_extract_all(t, F.lit(pattern), F.lit(group)), lambda m: F.length(m) >= least))
 
 
+def _outside(spans: Column, known: Column) -> Column:
+    """The parts of the spans that no known span covers; both are in ascending order."""
+    def parts(span: Column) -> Column:
+        none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
+
+        def part(start: Column, end: Column) -> Column:
+            return F.when(start < end, F.array(F.struct(
+                start.alias("start"), span["kind"].alias("kind"), end.alias("end")))).otherwise(none)
+
+        def step(state: Column, k: Column) -> Column:
+            return F.struct(F.greatest(state["at"], k["end"]).alias("at"), F.concat(
+                state["parts"], part(state["at"], F.least(k["start"], span["end"]))).alias("parts"))
+        zero = F.struct(span["start"].alias("at"), none.alias("parts"))
+        return F.aggregate(known, zero, step, lambda s: F.concat(s["parts"], part(s["at"], span["end"])))
+    return F.flatten(F.transform(spans, parts))
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Add ``base`` (spans of the known shapes) and ``spans`` (those and random-looking strings).
 
     Spans are (start, kind, end) in code points, end exclusive, by start and
-    then kind; a random-looking string that overlaps a known shape adds no
-    span.  A NULL or empty text has none.  Rows are independent, so repeated
-    rows and extra columns pass through.
+    then kind; of a random-looking string that overlaps known shapes, the parts
+    outside them are spans.  A NULL or empty text has none.  Rows are
+    independent, so repeated rows and extra columns pass through.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     base = F.sort_array(F.concat(*[_shape_spans(text, *shape) for shape in SHAPES]))
     extra = _spans(text, CANDIDATE, "entropy", lambda t: F.transform(
         F.regexp_extract_all(t, F.lit(CANDIDATE), F.lit(0)), looks_random))
-    new = F.filter(F.col("_extra"), lambda e: ~F.exists(
-        F.col("base"), lambda b: (b["start"] < e["end"]) & (e["start"] < b["end"])))
     return (docs.withColumns({"base": base, "_extra": extra})
-            .withColumn("spans", F.sort_array(F.concat("base", new))).drop("_extra"))
+            .withColumn("spans", F.sort_array(F.concat("base", _outside(F.col("_extra"), F.col("base"))))).drop("_extra"))
 
 
 def listed(spans: Column) -> Column:
