@@ -38,10 +38,11 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     Turns are ordered by number, NULL first, then role and text; a row that
     repeats exactly counts once.  Equal conversations keep the smallest id.
     Rows without a conversation id belong to none and are left out.  Other
-    columns are ignored.
+    columns are ignored.  Repeats go before a conversation is gathered, so one
+    that was logged very often fits into a task.
     """
-    whole = (turns.where("conv_id IS NOT NULL").groupBy("conv_id")
-             .agg(F.array_distinct(F.sort_array(F.collect_list(F.struct("turn", "role", "text")))).alias("turns"))
+    whole = (turns.where("conv_id IS NOT NULL").select("conv_id", "turn", "role", "text").distinct().groupBy("conv_id")
+             .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
              .select("conv_id", F.size("turns").alias("n_turns"), _prefixes(F.col("turns")).alias("prefixes"),
                      render(F.col("turns")).alias("text")))
     whole = keep(whole.withColumn("hash", F.element_at("prefixes", -1)), "chat")
