@@ -103,16 +103,30 @@ def _sets(docs: DataFrame) -> DataFrame:
 
 
 def _texts(docs: DataFrame, met: DataFrame, sets: DataFrame) -> DataFrame:
-    """One text for every set key in ``met``, as (key, text)."""
-    one = sets.join(met.select("key").distinct(), "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    found = docs.select(F.col("doc_id").cast("long"), "text").join(one, "doc_id")
+    """One text for every set key in ``met``, as (key, text).
+
+    It is fetched by the set's smallest id.  For sets that only rows with a
+    NULL id hold, the distinct texts of such rows are keyed again.
+    """
+    one = keep(sets.join(met.select("key").distinct(), "key").groupBy("key").agg(F.min("doc_id").alias("doc_id")), "similarity")
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([_keys([shingles(lowered_words(text)) for text in text_bytes(
+                batch.column("text"))]), batch.column("text")], ["own", "text"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Where an id repeats with another text, only the text with the wanted key counts.
         for batch in batches:
             keys = _keys([shingles(lowered_words(text)) for text in text_bytes(batch.column("text"))])
             yield batch.select(["key", "text"]).filter(pc.equal(keys, batch.column("key")))
-    return keep(found.mapInArrow(run, "key long, text string"), "similarity")
+    found = rows.join(one, "doc_id").mapInArrow(run, "key long, text string")
+    nameless = one.where("doc_id IS NULL").select("key")
+    if not nameless.isEmpty():
+        texts = rows.where("doc_id IS NULL").select("text").distinct().mapInArrow(keyed, "own long, text string")
+        found = found.unionByName(texts.join(nameless, F.col("own") == F.col("key")).groupBy("key").agg(F.min("text").alias("text")))
+    return keep(found, "similarity")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
