@@ -19,11 +19,14 @@ from clipledger.llm.text import NOT_SPACE, bind, keep, read_documents, words
 
 WINDOW = 5
 SYMBOLS = "[#*$%&|<>]"
-#: Each feature and the least standard deviation assumed for it: what plain prose varies by.
-FEATURES = {"word_length": 0.10, "symbols": 0.04, "repeated_lines": 0.10,
-            "repeated_words": 0.10, "capitals": 0.05}
-#: Words at which a text's squared distance counts half: short texts vary more.
-DAMPING = 50.0
+#: Each feature and the least standard deviation assumed for it.  Word lengths and capitals vary in
+#: every group, so theirs is small beside a group's own spread; the other shares are 0 in most texts.
+FEATURES = {"word_length": 0.02, "symbols": 0.04, "repeated_lines": 0.10,
+            "repeated_words": 0.10, "capitals": 0.01}
+#: Features that are means over a text, so short texts vary more, and the words at which their
+#: squared deviation counts half.
+MEANS = ("word_length", "capitals")
+DAMPING = 100.0
 #: The concentrated share of a group that sets its location and scatter.
 SHARE = 0.75
 #: Concentration steps from the starting medians.
@@ -126,9 +129,11 @@ def _with_whitening(groups: DataFrame) -> DataFrame:
                          F.array(*[F.col(f"w_{i}_{j}") for i in range(k) for j in range(i + 1)]).alias("w"))
 
 
-def _distances(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Add each row's squared Mahalanobis distance in its group."""
-    off = [F.col("x")[i] - F.col("centre")[i] for i in range(len(FEATURES))]
+def _distances(rows: DataFrame, groups: DataFrame, damped: bool = False) -> DataFrame:
+    """Add each row's squared Mahalanobis distance in its group, with MEANS damped for short texts if asked."""
+    weight = F.sqrt(F.col("n_words") / (F.col("n_words") + DAMPING))
+    off = [(F.col("x")[i] - F.col("centre")[i]) * (weight if damped and name in MEANS else F.lit(1.0))
+           for i, name in enumerate(FEATURES)]
     terms = [sum((F.col("w")[i * (i + 1) // 2 + j] * off[j] for j in range(i + 1)), F.lit(0.0))
              for i in range(len(FEATURES))]
     groups = groups.withColumnsRenamed({"lang": "g_lang", "source": "g_source"})
@@ -177,9 +182,7 @@ def robust_scatter(rows: DataFrame) -> DataFrame:
 
 def _kept(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Add ``distance`` (damped for short texts) and ``kept`` to texts that passed the plain rules."""
-    damped = F.col("distance") * F.col("n_words") / (F.col("n_words") + DAMPING)
-    return _distances(rows.where("NOT base_failed"), groups).withColumn("distance", damped).withColumn(
-        "kept", F.col("distance") <= CUTOFF)
+    return _distances(rows.where("NOT base_failed"), groups, damped=True).withColumn("kept", F.col("distance") <= CUTOFF)
 
 
 def judge(docs: DataFrame) -> DataFrame:
