@@ -9,20 +9,15 @@ then compared exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipledger.llm.components import components
-from clipledger.llm.text import (
-    keep, lowered_words, mixed, packed, read_documents, shingles, signed, text_bytes, unpacked)
+from clipledger.llm.linking import PERCENT, chosen, classes, groups, place
+from clipledger.llm.text import NOT_SPACE, keep, mixed, packed, read_documents, unpacked
 
-#: Linked sets share at least this percentage of their union.
-PERCENT = 80
+#: Words in a shingle.
+WIDTH = 5
 #: Size bands grow by this factor; a set near the end of its band also signs for the next.
 BAND = 2.0
 #: Shingles in a part, for the largest sets of a band; sets of few shingles use smaller parts.
@@ -30,33 +25,9 @@ PART = 5.0
 #: Signatures a set gives per band, from as many ways of dealing the shingles as that takes.  At
 #: a similarity of 0.8 one agrees with a chance of about a third, so all fail to with one near 1e-11.
 SIGNATURES = 64
-#: Bits of the sketch that rules out most unlike candidates, and how many may differ.  At a
-#: similarity of 0.8 a bit differs with chance 0.1, so more differ with a chance under 1e-9.
-BITS = 128
-DIFFERING = 38
-#: Named sets that each set is compared with in full.
-LIKEST = 4
-#: Where more sets than this meet in a signature across classes, they are compared in blocks.
-CROWD = 32
-#: About how many sets, and shingles of all its sets, a block has at most.
-BLOCK_SETS = 1000
-BLOCK_SHINGLES = 250_000
-
-_MULTIPLIERS = mixed(np.arange(1, BITS + 1, dtype=np.uint64)) | np.uint64(1)
-
-
-def set_key(shingle_set: np.ndarray) -> int:
-    """One 64-bit key per distinct set."""
-    return int(mixed(np.add.reduce(mixed(shingle_set + np.uint64(1)), keepdims=True)
-                     ^ np.uint64(len(shingle_set)))[0])
-
-
-def _keys(sets: list[np.ndarray]) -> pa.Array:
-    """Keys as Spark's signed LONG; an empty set has none."""
-    return pa.array([int(np.uint64(set_key(s)).astype(np.int64)) if len(s) else None for s in sets], pa.int64())
 
 
-def signatures(shingle_set: np.ndarray) -> np.ndarray:
+def signatures(shingle_set: np.ndarray, lowest: np.ndarray | None = None) -> np.ndarray:
     """Signatures of a set: for each band, way of dealing and part, a hash of the shingles in that part."""
     size, found = len(shingle_set), []
     values = mixed(shingle_set)
@@ -71,225 +42,11 @@ def signatures(shingle_set: np.ndarray) -> np.ndarray:
         width = min(parts, SIGNATURES)
         sums = np.zeros(len(ways) * width, np.uint64)
         np.add.at(sums, (part + ways[:, None] * np.uint64(width))[used].astype(np.intp), np.broadcast_to(values, part.shape)[used])
-        place = np.flatnonzero(sums)
-        found.append(mixed(sums[place] ^ mixed(place.astype(np.uint64) + np.uint64(band << 40))))
+        filled = np.flatnonzero(sums)
+        found.append(mixed(sums[filled] ^ mixed(filled.astype(np.uint64) + np.uint64(band << 40))))
     return np.concatenate(found)
 
 
-def sketch(shingle_set: np.ndarray) -> np.ndarray:
-    """BITS bits, one of the smallest hash under each of as many hash functions, as 64-bit words."""
-    lowest = np.full(BITS, np.iinfo(np.uint64).max, np.uint64)
-    for at in range(0, len(shingle_set), 512):
-        lowest = np.minimum(lowest, (shingle_set[at:at + 512, None] * _MULTIPLIERS).min(axis=0))
-    return np.packbits((mixed(lowest) & np.uint64(1)).astype(np.uint8)).view(np.uint64)
-
-
-def _sets(docs: DataFrame) -> DataFrame:
-    """Set size, key, sketch and signatures of every document row; without words the key is NULL."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                sets = [shingles(lowered_words(text)) for text in text_bytes(part.column("text"))]
-                signs = [signatures(s) if len(s) else s for s in sets]
-                ends = np.cumsum([0, *map(len, signs)])
-                bits = np.array([sketch(s) for s in sets])
-                yield pa.RecordBatch.from_arrays([
-                    part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                    _keys(sets), signed(np.ascontiguousarray(bits[:, 0])), signed(np.ascontiguousarray(bits[:, 1])),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), signed(np.concatenate([np.empty(0, np.uint64), *signs]))),
-                ], ["doc_id", "n_shingles", "key", "bits_0", "bits_1", "signatures"])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, key long, bits_0 long, bits_1 long, signatures array<long>")
-
-
-def _texts(docs: DataFrame, met: DataFrame, sets: DataFrame) -> DataFrame:
-    """One text for every set key in ``met``, as (key, text).
-
-    It is fetched by the set's smallest id.  For sets that only rows with a
-    NULL id hold, the distinct texts of such rows are keyed again.
-    """
-    one = keep(sets.join(met.select("key").distinct(), "key").groupBy("key").agg(F.min("doc_id").alias("doc_id")), "similarity")
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
-
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([_keys([shingles(lowered_words(text)) for text in text_bytes(
-                batch.column("text"))]), batch.column("text")], ["own", "text"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Where an id repeats with another text, only the text with the wanted key counts.
-        for batch in batches:
-            keys = _keys([shingles(lowered_words(text)) for text in text_bytes(batch.column("text"))])
-            yield batch.select(["key", "text"]).filter(pc.equal(keys, batch.column("key")))
-    found = rows.join(one, "doc_id").mapInArrow(run, "key long, text string")
-    nameless = one.where("doc_id IS NULL").select("key")
-    if not nameless.isEmpty():
-        texts = rows.where("doc_id IS NULL").select("text").distinct().mapInArrow(keyed, "own long, text string")
-        found = found.unionByName(texts.join(nameless, F.col("own") == F.col("key")).groupBy("key").agg(F.min("text").alias("text")))
-    return keep(found, "similarity")
-
-
-def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set keys whose texts are similar enough, compared exactly."""
-    both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key, last = None, None
-        for batch in batches:
-            good = []
-            for a, text_a, text_b in zip(batch.column("a").to_pylist(), text_bytes(batch.column("text_a")),
-                                         text_bytes(batch.column("text_b")), strict=True):
-                if a != last_key:
-                    last_key, last = a, shingles(lowered_words(text_a))
-                other = shingles(lowered_words(text_b))
-                if 100 * min(len(last), len(other)) < PERCENT * max(len(last), len(other)):
-                    good.append(False)
-                    continue
-                shared = len(np.intersect1d(last, other, assume_unique=True))
-                good.append(100 * shared >= PERCENT * (len(last) + len(other) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
-
-
-def _differing(one: str, bits_0: str, bits_1: str) -> str:
-    """SQL for the number of sketch bits that differ."""
-    return f"bit_count({one}.bits_0 ^ {bits_0}) + bit_count({one}.bits_1 ^ {bits_1})"
-
-
-def _named_pairs(met: DataFrame) -> DataFrame:
-    """Each set with the LIKEST nearest, by sketch, of the sets that its signatures name.
-
-    A signature names its most central set (the one that meets most others) and
-    two that are picked by hash.  In a group of copies edited at random, the
-    central ones are the least edited, which all linked copies are near to.
-    """
-    central = met.groupBy("key").agg(F.sum("n").alias("central"))
-    one = F.struct("key", "bits_0", "bits_1")
-    named = met.join(central, "key").groupBy("signature").agg(F.array(
-        F.max_by(one, F.struct("central", "key")), F.min_by(one, F.xxhash64("key")),
-        F.max_by(one, F.xxhash64("key"))).alias("all"))
-    return (met.alias("own").join(named, "signature").select("own.*", F.explode("all").alias("named"))
-            .where("key != named.key").withColumn("differing", F.expr(_differing("named", "bits_0", "bits_1")))
-            .where(F.col("differing") <= DIFFERING)
-            .groupBy("key").agg(F.sort_array(F.collect_set(F.struct("differing", "named.key"))).alias("near"))
-            .select("key", F.explode(F.slice("near", 1, LIKEST)).alias("near"))
-            .select(F.least("near.key", "key").alias("a"), F.greatest("near.key", "key").alias("b")).distinct())
-
-
-def _placed(met: DataFrame, found: DataFrame) -> DataFrame:
-    """The sets of each signature with their class, in signatures where several classes meet."""
-    placed = met.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn(
-        "class", F.coalesce("component", "key"))
-    several = placed.groupBy("signature").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y")
-    return placed.join(several.select("signature"), "signature")
-
-
-def _rest_pairs(met: DataFrame, found: DataFrame) -> DataFrame:
-    """All pairs that meet in a signature but are not in one class yet, where no crowd meets."""
-    placed = keep(_placed(met.where(F.col("n") <= CROWD), found), "similarity")
-    return (placed.alias("one").join(placed.alias("two"), F.expr(
-        "one.signature = two.signature AND one.key < two.key AND one.class != two.class AND "
-        + _differing("one", "two.bits_0", "two.bits_1") + f" <= {DIFFERING}"))
-        .select(F.col("one.key").alias("a"), F.col("two.key").alias("b")).distinct())
-
-
-def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
-    """How many shingles each two of the sets share, as a matrix."""
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    common = times > 1
-    owner, column = owner[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
-    shared = np.zeros((len(sets), len(sets)), np.float32)
-    for first in range(0, int(common.sum()), 2048):
-        here = slice(*np.searchsorted(column, [first, first + 2048]))
-        part = np.zeros((len(sets), 2048), np.float32)
-        part[owner[here], column[here] - first] = 1
-        shared += part @ part.T
-    np.fill_diagonal(shared, [len(s) for s in sets])
-    return shared
-
-
-def _block_links(block: pa.Table) -> pa.Table:
-    """Each set of two blocks with the first one that links within them lead to."""
-    keys, links = block.column("key").to_numpy(), {"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())}
-    if len(pc.unique(block.column("class"))) > 1:
-        sets = [s.values.to_numpy() for s in block.column("shingles")]
-        shared, sizes = shared_shingles(sets), np.array([len(s) for s in sets])
-        linked = 100 * shared >= PERCENT * (sizes[:, None] + sizes - shared)
-        first, before = np.arange(len(keys)), None
-        while before is None or (first != before).any():
-            before, first = first, np.where(linked, first, len(keys)).min(axis=1)
-        other = first != np.arange(len(keys))
-        links = {"a": keys[other], "b": keys[first[other]]}
-    return pa.table(links)
-
-
-def _crowd_links(met: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links across classes where crowds meet, from exact comparisons block by block.
-
-    Crowded signatures with the same most central set hold much the same sets,
-    so their sets are put together and compared once.  Every two blocks of such
-    a crowd are one group of bounded size, which returns at most a link a set.
-    """
-    central = met.groupBy("key").agg(F.sum("n").alias("central"))
-    placed = keep(_placed(met.where(F.col("n") > CROWD), found).select("signature", "key", "class"), "similarity")
-    hubs = (placed.join(central, "key").groupBy("signature")
-            .agg(F.max_by("key", F.struct("central", "key")).alias("hub")))
-    members = keep(placed.join(hubs, "signature").select("hub", "key", "class").distinct(), "similarity")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles(lowered_words(text)) for text in text_bytes(batch.column("text"))]
-            ends = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.ListArray.from_arrays(
-                ends, signed(np.concatenate([np.empty(0, np.uint64), *sets])))], ["key", "shingles"])
-    sets = keep(texts.join(members.select("key").distinct(), "key", "left_semi").select("key", "text")
-                .mapInArrow(run, "key long, shingles array<long>"), "similarity")
-    sized = members.join(sets.select("key", F.size("shingles").alias("size")), "key")
-    blocks = sized.groupBy("hub").agg(F.greatest(
-        F.ceil(F.sum("size") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_SETS)).alias("blocks"))
-    own = F.pmod(F.xxhash64("key"), F.col("blocks"))
-    pairs = (sized.join(blocks, "hub").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .where((own != F.col("other")) | (F.col("blocks") == 1))
-             .select("hub", F.least(own, "other").alias("i"), F.greatest(own, "other").alias("j"), "key", "class"))
-    return pairs.join(sets, "key").groupBy("hub", "i", "j").applyInArrow(_block_links, "a long, b long")
-
-
-def classes(docs: DataFrame) -> DataFrame:
-    """Set size, set key and class of every document row.
-
-    ``class`` is the lowest set key reachable by links; rows without words have
-    no key and no class.  Equal sets share a key, so a group of copies counts
-    as one set.  First each set is compared with the likest sets that its
-    signatures name, which puts groups of near copies into one class without
-    listing their pairs.  Sets that still meet across classes are then compared
-    in full: pair by pair where few meet, and in blocks where crowds do.
-    """
-    sets = keep(_sets(docs), "similarity")
-    signs = sets.where("key IS NOT NULL").select("key", F.explode("signatures").alias("signature"))
-    shared = (signs.groupBy("signature").agg(F.min("key").alias("x"), F.max("key").alias("y"))
-              .where("x != y").select("signature"))
-    met = signs.join(shared, "signature").distinct()
-    bits = sets.where("key IS NOT NULL").select("key", "bits_0", "bits_1").distinct()
-    met = keep(met.join(bits, "key"), "similarity")
-    met = keep(met.join(met.groupBy("signature").agg(F.count("*").alias("n")), "signature"), "similarity")
-    texts = _texts(docs, met, sets)
-    links = keep(_linked(keep(_named_pairs(met), "similarity"), texts), "similarity")
-    found = keep(components(links), "similarity")
-    for more in (lambda: _linked(keep(_rest_pairs(met, found), "similarity"), texts),
-                 lambda: _crowd_links(met, found, texts)):
-        links = keep(more(), "similarity")
-        if not links.isEmpty():
-            found = keep(components(found.select(F.col("node").alias("a"), F.col("component").alias("b"))
-                                    .unionByName(links)), "similarity")
-    return sets.select("doc_id", "n_shingles", "key").join(
-        found.withColumnRenamed("node", "key"), "key", "left").select(
-        "doc_id", "n_shingles", "key", F.coalesce("component", "key").alias("class"))
-
-
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``n_shingles`` and ``component_id`` of every document row.
 
@@ -297,10 +54,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     (NULL, empty or blank) are linked with nothing and keep their own id.
     Repeated rows get equal results.
     """
-    rows = keep(classes(docs), "similarity")
-    names = rows.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(names, "class", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return groups(docs, WIDTH, signatures)
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -309,22 +63,13 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Where that row repeats, one copy stays.  Texts without words all stay.
     Other columns are kept.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles(lowered_words(text)) for text in text_bytes(batch.column("text"))]
-            yield batch.set_column(batch.schema.get_field_index("key"), "key", _keys(sets))
-
-    rows = classes(docs)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key"))
-    stay = keep(rows.where("class IS NOT NULL").groupBy("class").agg(first.alias("first"))
-                .select(F.col("first.doc_id").alias("stay_id"), F.col("first.key").alias("stay_key")), "similarity")
-    one = packed(docs).withColumn("key", F.lit(None).cast("long"))
-    one = (one.mapInArrow(run, one.schema)
-           .withColumns({"id": F.col("row.doc_id").cast("long"),
-                         "wordless": F.when(F.col("key").isNull(), F.monotonically_increasing_id())})
-           .dropDuplicates(["id", "key", "wordless"])
-           .join(stay, F.col("id").eqNullSafe(F.col("stay_id")) & F.col("key").eqNullSafe(F.col("stay_key")), "left"))
-    return unpacked(one.where("key IS NULL OR stay_key IS NOT NULL"), docs)
+    rows = classes(docs, WIDTH, signatures)
+    stay = keep(rows.where("class IS NOT NULL").groupBy("class").agg(F.min(F.struct(
+        F.col("place.doc_id").isNull(), "place")).alias("first")).select("first.place"), "similarity")
+    all_rows = packed(docs)
+    has_words = F.coalesce(F.col("text").rlike(NOT_SPACE), F.lit(False))
+    named = all_rows.where(has_words).withColumn("place", place(F.col("row.doc_id"), F.col("text")))
+    return unpacked(chosen(named, stay).drop("place").unionByName(all_rows.where(~has_words)), docs)
 
 
 def link_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
