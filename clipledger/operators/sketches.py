@@ -43,3 +43,28 @@ def distinct_videos_by_channel_month(activity: DataFrame, relative_sd: float = 0
     keyed = activity.select("channel_id", day_key("date", "yyyyMM").alias("month"), "video_id")
     return (distinct_per_group(keyed, ["channel_id", "month"], "video_id", relative_sd)
             .withColumnRenamed("estimate", "videos_estimate"))
+
+
+def daily_video_sketches(activity: DataFrame, precision: int = 13) -> DataFrame:
+    """One mergeable HyperLogLog sketch of the active videos per channel and day; rows without a date are left out.
+
+    With 2 ** 13 registers an estimate has a standard error of about 1 %.
+    """
+    return (activity.where("date IS NOT NULL").groupBy("channel_id", "date")
+            .agg(F.hll_sketch_agg("video_id", precision).alias("videos")))
+
+
+def active_videos(sketches: DataFrame, first, last, *by: str) -> DataFrame:
+    """Estimated distinct videos over an inclusive range of days, from stored daily sketches alone.
+
+    ``by`` names the columns to report on: ``"channel_id"`` for each channel, none for all together.
+    """
+    return (sketches.where(F.col("date").between(F.lit(first), F.lit(last))).groupBy(*by)
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("videos")).alias("videos_estimate")))
+
+
+def trailing_active_videos(sketches: DataFrame, days: int = 28) -> DataFrame:
+    """For each stored channel and day, estimated distinct videos over the ``days`` days that end on it."""
+    window = f"PARTITION BY channel_id ORDER BY date RANGE BETWEEN INTERVAL {days - 1} DAYS PRECEDING AND CURRENT ROW"
+    return (sketches.withColumn("merged", F.expr(f"hll_union_agg(videos) OVER ({window})"))
+            .select("channel_id", "date", F.hll_sketch_estimate("merged").alias("videos_estimate")))

@@ -150,6 +150,13 @@ def approx_distinct_videos_job(spark: SparkSession, tables_dir: str) -> DataFram
     return sketches.distinct_videos_by_channel_month(_activity(spark, tables_dir))
 
 
+def active_videos_any_period_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated active videos in the 28 days up to each channel's day, from stored daily sketches."""
+    folder = fresh_folder(spark, "video_sketches")
+    sketches.daily_video_sketches(_activity(spark, tables_dir)).write.parquet(folder)
+    return sketches.trailing_active_videos(spark.read.parquet(folder), 28)
+
+
 def table_shape_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and columns of the activity report, the first check after a load."""
     return profiling.table_shape(_activity(spark, tables_dir))

@@ -25,7 +25,7 @@ def test_catalogue_extract_round_trips_text_exactly(spark, scratch):
     df = spark.createDataFrame(rows, schemas.VIDEO)
     folder = catalogue.land_extract(df, f"{scratch}/landing",
                                     dt.datetime(2023, 11, 1, 0, 5, tzinfo=dt.timezone.utc))
-    assert folder.endswith("/20231031")
+    assert folder.split("/")[-2] == "20231031"
     back = catalogue.read_extract(spark, folder)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
     # Landing again replaces the folder's rows.

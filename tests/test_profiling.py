@@ -107,3 +107,22 @@ def test_training_sets_hold_their_own_k_classes(spark, scratch):
         {"a", "b", "c", "d"}
     assert small.count() == 9 and large.count() == 15
     assert {r.program_title: r["count"] for r in large.collect()}["c"] == 3
+
+
+def test_daily_sketches_answer_any_range_of_days(spark, sf001, odd_dir):
+    from clipledger.operators import sketches
+    from clipledger.plans import labels
+    from tests.conftest import duck_for
+    for tables_dir in (sf001, odd_dir):
+        duck = duck_for(tables_dir)
+        wanted = {(c, d): n for c, d, n in duck.execute("""
+            SELECT k.channel_id, k.date, count(DISTINCT a.video_id)
+            FROM (SELECT DISTINCT channel_id, date FROM activity_report WHERE date IS NOT NULL) k
+            JOIN activity_report a ON a.channel_id IS NOT DISTINCT FROM k.channel_id AND a.date BETWEEN k.date - 27 AND k.date
+            GROUP BY 1, 2""").fetchall()}
+        got = {(r.channel_id, r.date): r.videos_estimate for r in labels.active_videos_any_period_job(spark, tables_dir).collect()}
+        assert got.keys() == wanted.keys()
+        assert all(abs(got[k] - n) <= 0.1 * n for k, n in wanted.items())
+    stored = sketches.daily_video_sketches(spark.read.parquet(f"{odd_dir}/activity_report.parquet"))
+    exact, = duck.execute("SELECT count(DISTINCT video_id) FROM activity_report WHERE date BETWEEN '2023-08-01' AND '2023-09-15'").fetchone()
+    assert abs(sketches.active_videos(stored, "2023-08-01", "2023-09-15").first()[0] - exact) <= 0.1 * exact

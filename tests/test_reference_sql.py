@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clipledger.plans import audience, catalogue, labels, reports, upkeep
+from clipledger.plans import audience, catalogue, labels, reports, statements, upkeep
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -75,6 +75,9 @@ CASES = {
     "tag_performance": (reports.tag_performance_job, reports.TAG_PERFORMANCE_SQL),
     "clean_revenue_report": (upkeep.clean_revenue_report_job, upkeep.CLEAN_REVENUE_REPORT_SQL),
     "program_label_backfill": (labels.program_label_backfill_job, labels.PROGRAM_LABEL_BACKFILL_SQL),
+    "revenue_statement": (statements.revenue_statement_job, statements.REVENUE_STATEMENT_SQL),
+    "revenue_by_content_as_recorded": (statements.revenue_by_content_as_recorded_job,
+                                       statements.REVENUE_BY_CONTENT_AS_RECORDED_SQL),
 }
 
 
@@ -93,7 +96,8 @@ def test_job_matches_reference_sql(spark, sf001, duck, name):
                                   "channel_revenue_trend", "revenue_restatement",
                                   "channel_country_mix", "subscriber_churn_by_video",
                                   "audience_restatement", "ad_manager_performance", "tag_performance",
-                                  "clean_revenue_report", "program_label_backfill"])
+                                  "clean_revenue_report", "program_label_backfill", "revenue_statement",
+                                  "revenue_by_content_as_recorded"])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     from tests.conftest import duck_for
     job, sql = CASES[name]

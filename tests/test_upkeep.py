@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from clipledger import schemas
 from clipledger.plans import audience, labels, upkeep
 from clipledger.sinks.tables import append_by_position, replace_table
-from clipledger.streaming.catalogue import refresh_catalogue
+from clipledger.streaming.catalogue import current_extract, refresh_catalogue, start_snapshot_store
 from tests.compare import normalise
 
 
@@ -93,5 +96,16 @@ def test_refresh_shows_only_the_newest_extract(spark, scratch):
         return refresh_catalogue(spark.createDataFrame(rows, schemas.VIDEO), f"{scratch}/landing",
                                  dt.datetime(2023, 11, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=hour),
                                  f"{scratch}/store", f"{scratch}/checkpoint")
-    for names, hour in ((["old"] * 3, 1), (["older"], 25), (["new\r\nline", "b"], 30)):
+    for names, hour in (([], 0), (["old"] * 3, 1), (["older"], 25), ([], 26), (["new\r\nline", "b"], 30)):
         assert sorted(r.cnts_nm for r in refresh(names, hour).collect()) == sorted(names)
+
+
+def test_failed_extract_changes_nothing(spark, scratch):
+    root, instant = f"{scratch}/landing", dt.datetime(2023, 11, 1, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([(f"v{i}", "c", None, "n", None, None, "") for i in range(4)], schemas.VIDEO)
+    refresh_catalogue(rows, root, instant, f"{scratch}/store", f"{scratch}/checkpoint")
+    broken = rows.withColumn("cnts_nm", F.when(F.col("video_id") == "v3", F.raise_error(F.lit("lost"))).otherwise("x"))
+    with pytest.raises(Exception, match="lost"):
+        refresh_catalogue(broken.repartition(4), root, instant, f"{scratch}/store", f"{scratch}/checkpoint")
+    start_snapshot_store(spark, root, f"{scratch}/store", f"{scratch}/checkpoint").awaitTermination()
+    assert [r.cnts_nm for r in current_extract(spark, f"{scratch}/store", root).collect()] == ["n"] * 4
