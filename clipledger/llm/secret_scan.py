@@ -22,16 +22,19 @@ SHAPES = (
 )
 KINDS = ("assign", "access", "hex", "entropy")
 #: A run of characters that keys and tokens are written in, long enough to judge, with a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,200}[0-9])[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}"
 WIDTH = 20
+#: Windows of a long string that are looked at together, as finding a character takes time in its place.
+SECTION = 1000
 #: Character classes from narrow to wide, with the bits a character at which a window counts as
 #: random: what 95 % of the windows of random strings of that class reach.
 CLASSES = (("0-9", 2.64), ("0-9a-f", 3.04), ("0-9A-F", 3.04), ("0-9a-fA-F", 3.27), ("a-z2-7", 3.48), ("A-Z2-7", 3.48),
            ("0-9a-z", 3.54), ("0-9A-Z", 3.54), (r"A-Za-z0-9+/_=\-", 3.78))
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-#: Harmless shapes: UUIDs, and words or numbers joined by separators.
+#: Harmless shapes: UUIDs, and words or numbers joined by separators.  Possessive repeats (``++``) keep
+#: long strings off the stack.
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-           r"^([A-Za-z]{0,12}|[0-9]{1,8})([-_/=+]+([A-Za-z]{0,12}|[0-9]{1,8}))+$")
+           r"^(?:[A-Za-z]{1,12}|[0-9]{1,8})?(?:[-_/=+]++(?:[A-Za-z]{1,12}|[0-9]{1,8})?)++$")
 #: Placeholders, which clear only the windows that they touch.
 PLACEHOLDER = r"(?i)example|placeholder|changeme|x{4,}|0{8,}|1234567890"
 
@@ -82,7 +85,9 @@ def looks_random(string: Column) -> Column:
         limit = F.lit(CLASSES[-1][1])
         for letters, bits in reversed(CLASSES[:-1]):
             limit = F.when(piece.rlike(f"^[{letters}]+$"), bits).otherwise(limit)
-        return F.when((F.length(piece) >= WIDTH) & piece.rlike("[0-9]"), _entropy(piece) >= limit).otherwise(False)
+        sections = F.sequence(F.lit(1), F.length(piece), F.lit(SECTION))
+        return F.when((F.length(piece) >= WIDTH) & piece.rlike("[0-9]"), F.exists(sections, lambda at: _entropy(
+            F.substring(piece, at, F.lit(SECTION + WIDTH - 1))) >= limit)).otherwise(False)
 
     harmless = F.lit(False)
     for shape in ALLOWED:
