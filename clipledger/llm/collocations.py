@@ -33,8 +33,8 @@ UNKNOWN = "und"
 #: Bits of the filter, as a power of two.  A hash sets the two that its highest and next bits name.
 FILTER_BITS = 27
 #: Bytes of text that a task reads, and phrases that it gathers, before it hands on what it has.
-TEXT_BYTES = 16_000_000
-GATHERED = 1_000_000
+TEXT_BYTES = 5_000_000
+GATHERED = 400_000
 #: About how many frequent words and pairs a range of first words covers, and the fewest ranges.
 PER_RANGE = 20_000
 RANGES = 16
