@@ -5,8 +5,8 @@ These are joined by ranges of first words, and the parts of each phrase are
 looked up by composing automata of the phrases asked for with the counts.
 
 A phrase can be frequent only if its words and adjacent pairs are.  These are
-counted first, by hash, and marked in a filter of fixed size.  A mark too many
-costs time but never changes a count.
+counted first, by hash, and marked in a filter of fixed size; longer phrases made
+of them follow.  A mark too many costs time but never changes a count.
 """
 
 from __future__ import annotations
@@ -85,12 +85,46 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
         yield _Chunk(found)
 
 
-def _frequent(docs: DataFrame, least: int) -> DataFrame:
-    """Hashes of the words and adjacent pairs that occur at least that often in a language."""
+def _marked(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes the filter holds; 0 stands for a break and is in no filter."""
+    found = hashes != 0
+    for shift in (64 - FILTER_BITS, 64 - 2 * FILTER_BITS):
+        bit = hashes >> np.uint64(shift) & np.uint64((1 << FILTER_BITS) - 1)
+        found &= (known[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+    return found
+
+
+def _phrases(chunk: _Chunk, known: np.ndarray, longer_known: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 1, where phrases start whose words and pairs the filter holds, and their hashes.
+
+    If the filter knows longer phrases too, only those that it holds are given.
+    """
+    linked, hashes = _marked(known, chunk.pairs), chunk.words
+    starts = np.flatnonzero(_marked(known, chunk.words))
+    yield starts, hashes[starts]
+    for length in range(2, LONGEST + 1):
+        starts = starts[starts + length <= len(chunk.tokens)]
+        starts = starts[linked[starts + length - 2]]
+        hashes = mixed(hashes[:-1] * _ODD + chunk.words[length - 1:])
+        if longer_known:
+            starts = starts[_marked(known, hashes[starts])]
+        yield starts, hashes[starts]
+
+
+def _frequent(docs: DataFrame, least: int, known: np.ndarray | None = None) -> DataFrame:
+    """Hashes of the words and adjacent pairs that occur at least that often in a language.
+
+    With a filter that holds these, hashes of the longer phrases made of them.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
         for chunk in _chunks(batches):
-            both = np.concatenate([chunk.words, chunk.pairs])
-            hashes, counts = np.unique(both[both > 0], return_counts=True)
+            found = ([chunk.words, chunk.pairs] if known is None
+                     else [hashes for _, hashes in list(_phrases(chunk, known, False))[2:]])
+            every = np.concatenate(found)
+            hashes, counts = np.unique(every[every > 0], return_counts=True)
             for at in range(0, len(hashes), 100_000):
                 yield pa.RecordBatch.from_arrays([signed(hashes[at:at + 100_000]), pa.array(counts[at:at + 100_000])], ["hash", "n"])
     return docs.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("hash")
@@ -108,15 +142,6 @@ def _filter(frequent: DataFrame) -> np.ndarray:
     return found.view(np.uint64)
 
 
-def _marked(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Which hashes the filter holds; 0 stands for a break and is in no filter."""
-    found = hashes != 0
-    for shift in (64 - FILTER_BITS, 64 - 2 * FILTER_BITS):
-        bit = hashes >> np.uint64(shift) & np.uint64((1 << FILTER_BITS) - 1)
-        found &= (known[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
-    return found
-
-
 def _range_of(phrase: Phrase, ranges: int) -> int:
     """The range that holds a phrase (a language, then words), by its language and first two words."""
     return xxhash.xxh3_64_intdigest(b"\0".join(phrase[:3])) % ranges
@@ -138,7 +163,7 @@ def _rows(found: Iterable[tuple[int, int, CountAutomaton]]) -> Iterator[pa.Recor
 
 
 def _shard_counts(docs: DataFrame, known: np.ndarray, ranges: int) -> DataFrame:
-    """Count automata of the phrases in each shard whose words and pairs the filter holds.
+    """Count automata of the phrases in each shard that the filter holds.
 
     A phrase is its language followed by its words.  The language alone counts all its words.
     """
@@ -157,14 +182,8 @@ def _shard_counts(docs: DataFrame, known: np.ndarray, ranges: int) -> DataFrame:
         for chunk in _chunks(batches):
             for lang, n in zip(chunk.langs, np.bincount(chunk.owner[chunk.words != 0], minlength=len(chunk.langs)).tolist(), strict=True):
                 count((lang,), n)
-            linked, whole = _marked(known, chunk.pairs), chunk.words
-            starts = np.flatnonzero(_marked(known, chunk.words))
-            for length in range(1, LONGEST + 1):
-                if length > 1:
-                    starts = starts[starts + length <= len(chunk.tokens)]
-                    starts = starts[linked[starts + length - 2]]
-                    whole = mixed(whole[:-1] * _ODD + chunk.words[length - 1:])
-                _, first, times = np.unique(whole[starts], return_index=True, return_counts=True)
+            for length, (starts, hashes) in enumerate(_phrases(chunk, known, True), 1):
+                _, first, times = np.unique(hashes, return_index=True, return_counts=True)
                 for at, n in zip(starts[first].tolist(), times.tolist(), strict=True):
                     count((chunk.langs[chunk.owner[at]], *chunk.tokens[at:at + length]), n)
             if len(gathered) >= GATHERED:
@@ -253,8 +272,10 @@ def collocations(docs: DataFrame, least: int = LEAST, listed: int = LISTED) -> D
     """
     docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
     frequent = keep(_frequent(docs, least), "collocations")
-    ranges = max(RANGES, frequent.count() // PER_RANGE)
-    shards = _shard_counts(docs, _filter(frequent), ranges)
+    known = _filter(frequent)
+    longer = keep(_frequent(docs, least, known), "collocations")
+    ranges = max(RANGES, (frequent.count() + longer.count()) // PER_RANGE)
+    shards = _shard_counts(docs, known | _filter(longer), ranges)
     counts = keep(_in_ranges(shards, lambda place, found: _joined(place, found, least), AUTOMATA), "collocations")
     answers = _in_ranges(counts.unionByName(_asked(counts, ranges)), _answers, AUTOMATA)
     scored = keep(_in_ranges(counts.unionByName(answers), _scored, "lang string, phrase string, a long, l long, r long, "
