@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -118,7 +118,7 @@ def _repaired(edits: str, turns: Iterator[tuple[str, str]]) -> Iterator[tuple[st
 
 
 def _per_conversation(turns: DataFrame, write: Callable, schema: str) -> DataFrame:
-    """``write`` on each conversation's id, faults, cost, edits and repaired turns.
+    """The rows that ``write`` gives for each conversation's id, faults, cost, edits and repaired turns.
 
     Every turn is sent twice: first without its text, which is enough to find
     the edits, then with it.  So a task never holds the texts of a conversation.
@@ -135,7 +135,7 @@ def _per_conversation(turns: DataFrame, write: Callable, schema: str) -> DataFra
     whole = rows.select("conv_id", F.lit(1).alias("pass"), "turn", "role", "text",
                         *[F.lit(None).cast(kind).alias(name) for name, kind in none.items()], F.xxhash64("text").alias("order"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def written(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         found = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns], strict=True))
         for conv_id, of_one in groupby(found, itemgetter(0)):
             passes = groupby(of_one, itemgetter(1))
@@ -143,12 +143,16 @@ def _per_conversation(turns: DataFrame, write: Callable, schema: str) -> DataFra
             cost, edits = cheapest_edits(codes)
             texts = ((role, text) for _, _, _, role, text, *_ in next(passes)[1])
             yield from write(conv_id, faults, cost, edits, _repaired(edits, texts))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batched(written(batches), 500):
+            yield _batch(schema, rows)
     both = short.unionByName(whole).repartition("conv_id").sortWithinPartitions(
         "conv_id", "pass", "turn", "role", "order").drop("order")
     return both.mapInArrow(run, schema)
 
 
-def _batch(schema: str, rows: list[tuple]) -> pa.RecordBatch:
+def _batch(schema: str, rows: tuple[tuple, ...]) -> pa.RecordBatch:
     fields = [field.split() for field in schema.split(", ")]
     return pa.RecordBatch.from_arrays(
         [pa.array(column, pa.int64() if kind == "long" else pa.string()) for (_, kind), column in zip(
@@ -166,17 +170,17 @@ def audit_conversations(turns: DataFrame) -> DataFrame:
     one space.  Rows without a conversation id form one conversation; other
     columns are ignored.
     """
-    def write(conv_id, faults, cost, edits, repaired) -> Iterator[pa.RecordBatch]:
+    def write(conv_id, faults, cost, edits, repaired) -> Iterator[tuple]:
         digest = hashlib.sha256()
         for i, (role, text) in enumerate(repaired):
             digest.update(f"{chr(10) if i else ''}{role}:{text}".encode())
-        yield _batch(SUMMARY, [(conv_id, *faults.values(), cost, edits, digest.hexdigest())])
+        yield conv_id, *faults.values(), cost, edits, digest.hexdigest()
     return _per_conversation(turns, write, SUMMARY)
 
 
 def repair_conversations(turns: DataFrame) -> DataFrame:
     """The repaired turns themselves, numbered from 0 in ``place``, with empty texts where turns were missing."""
-    def write(conv_id, faults, cost, edits, repaired) -> Iterator[pa.RecordBatch]:
+    def write(conv_id, faults, cost, edits, repaired) -> Iterator[tuple]:
         for place, (role, text) in enumerate(repaired):
-            yield _batch(TURNS, [(conv_id, place, role, text)])
+            yield conv_id, place, role, text
     return _per_conversation(turns, write, TURNS)
