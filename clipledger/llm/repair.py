@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import batched, groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -145,7 +145,8 @@ def _per_conversation(turns: DataFrame, write: Callable, schema: str) -> DataFra
             yield from write(conv_id, faults, cost, edits, _repaired(edits, texts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batched(written(batches), 500):
+        found = written(batches)
+        while rows := tuple(islice(found, 500)):
             yield _batch(schema, rows)
     both = short.unionByName(whole).repartition("conv_id").sortWithinPartitions(
         "conv_id", "pass", "turn", "role", "order").drop("order")
