@@ -28,10 +28,6 @@ def build_session(master: str | None = None, app_name: str = "clipledger",
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    if master and master.startswith("local"):
-        # On one machine listing a table's partition folders directly is
-        # cheaper than a listing job with a task per folder.
-        builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.threshold", "10000")
     return builder.getOrCreate()
 
 
