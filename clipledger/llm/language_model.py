@@ -1,12 +1,13 @@
-"""Language-model scores from a log-frequency Bloom filter of character n-grams.
-
-Training counts the words and, within words, the character n-grams of up to
-ORDER letters.  Counts are kept on a logarithmic scale: an n-gram with level k
-is put into a Bloom filter k times, with the numbers 1 to k.  The filter goes
-to every task, where the level of an n-gram is read by asking for 1, 2, 3 and
-so on until one is missing.  A word that was seen has its own frequency; the
-probability left over for unseen words is dealt out by how well their letters
-fit.
+"""Language-model scores from log-frequency Bloom filters of word and letter n-grams.
+
+Training counts words, their pairs and triples and, within words, the n-grams
+of up to ORDER letters.  Counts are kept on a logarithmic scale: an n-gram with
+level k is put into a Bloom filter k times, with the numbers 1 to k.  The
+filters go to every task, where the level of an n-gram is read by asking for 1,
+2, 3 and so on until one is missing.  A word that was seen has its own
+frequency; the probability left over for unseen words is dealt out by how well
+their letters fit.  What followed the last two words, and the last one, in
+training then adds to that.
 """
 
 from __future__ import annotations
@@ -16,24 +17,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipledger.llm.frequency_filter import LogFrequencyFilter
 from clipledger.llm.text import keep, lowered_words, mixed, read_documents, signed, text_bytes, word_hashes
+from clipledger.llm.word_context import BUCKET, ContextFilter, context_hashes, filter_pieces, in_context
 
 #: Letters of the longest n-gram.
 ORDER = 5
-#: Ratio between the counts of neighbouring levels.
-BASE = 1.3
-#: Filter bits per entry and hash functions: about 1 wrong answer in 700.
-ENTRY_BITS = 16
-HASHES = 5
-#: Entries put into the filter at once, which bounds the memory that takes.
-PUT = 250_000
 #: Weight of the shorter n-gram's probability, in counts.
 PRIOR = 5.0
-#: Words whose counts go to the tasks at once; a larger vocabulary takes several passes.
-BLOCK_WORDS = 12_000_000
+#: Words, and bytes of the context filter, that a task holds at once; more are read block by block.
+BLOCK_WORDS = 4_000_000
+BLOCK_BYTES = 64 << 20
+#: Documents scored together, which bounds how often the blocks are read.
+SCORED = 2000
 #: Distinct words a training task gathers before it passes them on.
 GATHERED = 500_000
 #: Every tenth document by checksum of its id is held out.
@@ -61,41 +61,6 @@ def grams(words: list[bytes]) -> tuple[list[np.ndarray], list[np.ndarray]]:
     return whole, parts
 
 
-class LogFrequencyFilter:
-    """Bloom filter of (n-gram, level) entries."""
-
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray) -> None:
-        levels = 1 + np.floor(np.log(counts) / np.log(BASE) + 1e-9).astype(np.int64)
-        self.top = int(levels.max(initial=0))
-        size = int(levels.sum()) * ENTRY_BITS
-        self.bits = np.zeros(max(64, size) // 8 + 1, np.uint8)
-        for level in range(1, self.top + 1):
-            entries = hashes[levels >= level]
-            for at in range(0, len(entries), PUT):
-                for place in self._places(entries[at:at + PUT], level):
-                    np.bitwise_or.at(self.bits, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
-
-    def _places(self, hashes: np.ndarray, level: int) -> Iterator[np.ndarray]:
-        first = mixed(hashes + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
-        step = mixed(first) | np.uint64(1)
-        for i in range(HASHES):
-            yield (first + np.uint64(i) * step) % np.uint64(len(self.bits) * 8)
-
-    def counts(self, hashes: np.ndarray) -> np.ndarray:
-        """Approximate counts: the middle of the highest level found from 1 upwards, or 0."""
-        level = np.zeros(len(hashes), np.int64)
-        left = np.arange(len(hashes))
-        for probe in range(1, self.top + 1):
-            there = np.ones(len(left), bool)
-            for place in self._places(hashes[left], probe):
-                there &= (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            left = left[there]
-            if not len(left):
-                break
-            level[left] = probe
-        return np.where(level > 0, BASE ** (level - 0.5), 0.0)
-
-
 def spelling(words: list[bytes], model: LogFrequencyFilter) -> np.ndarray:
     """Natural log of each word's probability from its letters."""
     def ask(hashes: np.ndarray) -> np.ndarray:
@@ -158,45 +123,27 @@ def _collected(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return hashes[order], table.column("n").to_numpy()[order]
 
 
-def _score_block(docs: DataFrame, words: DataFrame, letters: DataFrame, block: int, blocks: int,
-                 total: int, distinct: int, unseen: float) -> DataFrame:
-    """Add to the sums the tokens whose word hash falls into the block."""
-    context = docs.sparkSession.sparkContext
-    exact, spelt = _collected(words), _collected(letters)
-    known = context.broadcast(exact)
-    model = context.broadcast(LogFrequencyFilter(*map(np.concatenate, zip(exact, spelt, strict=True))))
-    schema = docs.schema
-
-    def token_scores(vocabulary: list[bytes]) -> dict[str, np.ndarray]:
-        hashes, counts = known.value
-        own = word_hashes(vocabulary)
-        inside = (own >> np.uint64(1)) % np.uint64(blocks) == block
-        n = np.zeros(len(own), np.int64)
-        if len(hashes):
-            at = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
-            n = np.where(hashes[at] == own, counts[at], 0)
-        seen = model.value.counts(own)
-        score = np.log10((1 - unseen) * np.maximum(seen, 1) / max(total, 1))
-        new = np.flatnonzero((seen == 0) & inside)
-        if len(new):
-            score[new] = np.log10(unseen) + spelling([vocabulary[i] for i in new], model.value) / np.log(10)
-        base = np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
-        return {"_tokens": inside.astype(np.int64), "_known": (inside & (n > 0)).astype(np.int64),
-                "_base": np.where(inside, base, 0.0), "_score": np.where(inside, score, 0.0)}
+def _read(block: Broadcast):
+    """The block's value, which the task doesn't hold on to afterwards."""
+    value = block.value
+    vars(block).pop("_value", None)
+    return value
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(i, 2000) for i in range(0, batch.num_rows, 2000)):
-                texts = [[*lowered_words(text), END] for text in text_bytes(part.column("text"))]
-                number: dict[bytes, int] = {}
-                tokens = np.fromiter((number.setdefault(w, len(number)) for text in texts for w in text), np.int64)
-                starts = np.cumsum([0, *map(len, texts[:-1])])
-                for name, values in token_scores(list(number)).items():
-                    column = part.schema.get_field_index(name)
-                    part = part.set_column(column, part.schema.field(name), pa.array(
-                        part.column(name).to_numpy(zero_copy_only=False) + np.add.reduceat(values[tokens], starts)))
-                yield part
-    return docs.mapInArrow(run, schema)
+
+class _KnownWords:
+    """Exact counts and the filter of one block of the training words."""
+
+    def __init__(self, words: DataFrame) -> None:
+        self.hashes, self.exact = _collected(words)
+        self.filter = LogFrequencyFilter(self.hashes, self.exact)
+
+    def add_counts(self, hashes: np.ndarray, exact: np.ndarray, seen: np.ndarray) -> None:
+        if len(self.hashes):
+            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            here = np.flatnonzero(self.hashes[at] == hashes)
+            exact[here] = self.exact[at[here]]
+            # Words that the exact counts lack are new, whatever the filter says.
+            seen[here] = self.filter.counts(hashes[here])
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -205,11 +152,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     Documents whose id has a checksum divisible by FOLDS are held out of the
     training.  A text is its words, A-Z lower-cased, and one end; a NULL or
     empty text is the end alone.  ``base_score`` uses exact word frequencies
-    only.  Words are sent to the tasks in blocks of about BLOCK_WORDS at most,
-    each scored in its own pass; the letter n-grams, whose number levels off as
-    a corpus grows, are in every block's filter.  Repeated rows are scored
-    alike; a NULL id counts as the text ''.
+    only.  Tasks read words and contexts in blocks of bounded size; the letter
+    n-grams, whose number levels off as a corpus grows, are in one.  Repeated
+    rows are scored alike; a NULL id counts as the text ''.
     """
+    context = docs.sparkSession.sparkContext
     out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % FOLDS == 0
     counted = keep(_word_counts(docs.where(~out)), "language_model")
     total, distinct, once = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
@@ -217,16 +164,56 @@ def score_texts(docs: DataFrame) -> DataFrame:
     unseen = min(0.5, max(1, once) / max(total, 2))
     blocks = max(1, -(-distinct // BLOCK_WORDS))
     words = keep(_hashed(counted), "language_model") if blocks > 1 else _hashed(counted)
-    letters = keep(_letter_counts(counted), "language_model")
-    scored = docs.select("doc_id", "text").withColumns({
-        "_tokens": F.lit(0).cast("long"), "_known": F.lit(0).cast("long"), "_base": F.lit(0.0), "_score": F.lit(0.0)})
-    for block in range(blocks):
-        scored = _score_block(scored if block == 0 else keep(scored, "language_model"),
-                              words.where(F.shiftrightunsigned("hash", 1) % blocks == block),
-                              letters, block, blocks, total, distinct, unseen)
-    return scored.select("doc_id", out.alias("held_out"), F.col("_tokens").alias("n_tokens"),
-                         F.col("_known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-                         F.col("_base").alias("base_score"), F.col("_score").alias("score"))
+    known = [context.broadcast(_KnownWords(words.where(F.shiftrightunsigned("hash", 1) % blocks == block)))
+             for block in range(blocks)]
+    letters = context.broadcast(LogFrequencyFilter(*_collected(_letter_counts(counted))))
+    buckets = 1 + 2 * total // BUCKET
+    pieces = keep(filter_pieces(docs.where(~out), buckets, END), "language_model")
+    blocks = 1 + pieces.agg(F.coalesce(F.sum(F.length("bits")), F.lit(0))).first()[0] // BLOCK_BYTES
+    contexts = [context.broadcast(ContextFilter(pieces.where(F.col("bucket") % blocks == block).toArrow(), buckets, block, blocks))
+                for block in range(blocks)]
+
+    def word_scores(vocabulary: list[bytes], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Exact count, approximate count and natural log of the chance of each word."""
+        exact, seen = np.zeros(len(hashes), np.int64), np.zeros(len(hashes))
+        for block in known:
+            _read(block).add_counts(hashes, exact, seen)
+        chance = np.log((1 - unseen) * np.maximum(seen, 1) / max(total, 1))
+        new = np.flatnonzero(seen == 0)
+        if len(new):
+            chance[new] = np.log(unseen) + spelling([vocabulary[i] for i in new], letters.value)
+        return exact, seen, chance
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, SCORED) for i in range(0, batch.num_rows, SCORED)):
+                texts = [[*lowered_words(text), END] for text in text_bytes(part.column("text"))]
+                number: dict[bytes, int] = {}
+                tokens = np.fromiter((number.setdefault(w, len(number)) for text in texts for w in text), np.int64)
+                lengths = np.array(list(map(len, texts)))
+                del texts
+                starts = np.cumsum(lengths) - lengths
+                hashes = word_hashes(list(number))
+                exact, seen, chance = word_scores(list(number), hashes)
+                grams = context_hashes(hashes[tokens], starts)
+                counts = [np.zeros(len(tokens)) for _ in grams]
+                for block in contexts:
+                    found = _read(block)
+                    for gram, n in zip(grams, counts, strict=True):
+                        found.add_counts(gram, n)
+                score = in_context(chance[tokens], seen[tokens], *counts, starts) / np.log(10)
+                base = np.log10((exact + 0.1) / (total + 0.1 * (distinct + 1)))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), part.column("held_out"), pa.array(lengths),
+                     *[pa.array(np.add.reduceat(values, starts)) for values in
+                       ((exact > 0).astype(np.int64)[tokens], base[tokens], score)]],
+                    ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+
+    rows = docs.select("doc_id", out.alias("held_out"), "text")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(run, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+                           ).select("doc_id", "held_out", "n_tokens", "n_known",
+                                    F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
