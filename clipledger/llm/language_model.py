@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -188,13 +189,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for part in (batch.slice(i, SCORED) for i in range(0, batch.num_rows, SCORED)):
                 texts = [[*lowered_words(text), END] for text in text_bytes(part.column("text"))]
-                number: dict[bytes, int] = {}
-                tokens = np.fromiter((number.setdefault(w, len(number)) for text in texts for w in text), np.int64)
+                vocabulary = list(set(chain.from_iterable(texts)))
+                number = dict(zip(vocabulary, range(len(vocabulary)), strict=True))
                 lengths = np.array(list(map(len, texts)))
-                del texts
+                tokens = np.fromiter(map(number.__getitem__, chain.from_iterable(texts)), np.int64, lengths.sum())
+                del texts, number
                 starts = np.cumsum(lengths) - lengths
-                hashes = word_hashes(list(number))
-                exact, seen, chance = word_scores(list(number), hashes)
+                hashes = word_hashes(vocabulary)
+                exact, seen, chance = word_scores(vocabulary, hashes)
                 grams = context_hashes(hashes[tokens], starts)
                 counts = [np.zeros(len(tokens)) for _ in grams]
                 for block in contexts:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clipledger.llm.frequency_filter import LogFrequencyFilter
+from clipledger.llm.frequency_filter import LogFrequencyFilter, scaled
 from clipledger.llm.text import lowered_words, mixed, text_bytes, word_hashes
 
 #: Pairs and triples seen less often stay out of the filter; their words are scored without context.
@@ -39,7 +39,7 @@ def context_hashes(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, n
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """Buckets are ranges of equal length, so sorted hashes lie in order of their buckets."""
-    return (((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
+    return scaled(hashes, buckets).astype(np.int64)
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -102,24 +102,22 @@ class ContextFilter(LogFrequencyFilter):
     def __init__(self, pieces: pa.Table, buckets: int, block: int, blocks: int) -> None:
         self.buckets, self.block, self.blocks = buckets, block, blocks
         self.top = max(pieces.column("top").to_pylist(), default=0)
-        parts = pieces.column("bits").to_pylist()
-        # Buckets without a piece share one empty byte at the front.
-        self.bits = np.frombuffer(b"".join([b"\0", *parts]), np.uint8)
+        parts = [np.frombuffer(part, np.uint64) for part in pieces.column("bits").to_pylist()]
+        # Buckets without a piece share one empty word at the front.
+        self.bits = np.concatenate([np.zeros(1, np.uint64), *parts])
         self.starts, self.sizes = np.zeros(buckets, np.uint64), np.ones(buckets, np.uint64)
         bucket, lengths = pieces.column("bucket").to_numpy(), np.array([len(part) for part in parts], np.uint64)
         self.sizes[bucket] = lengths
-        self.starts[bucket] = 1 + np.cumsum(lengths, dtype=np.uint64) - lengths
-
-    def places(self, hashes: np.ndarray, level: int) -> Iterator[np.ndarray]:
-        bucket = bucket_of(hashes, self.buckets)
-        start, size = self.starts[bucket] * np.uint64(8), self.sizes[bucket] * np.uint64(8)
-        return (start + place % size for place in self.spread(hashes, level))
+        self.starts[bucket] = np.uint64(1) + np.cumsum(lengths, dtype=np.uint64) - lengths
 
     def add_counts(self, hashes: np.ndarray, known: np.ndarray) -> None:
-        """Put the counts of this block's n-grams into ``known``."""
-        hashes = hashes & ~np.uint64(255)
-        mine = np.flatnonzero(bucket_of(hashes, self.buckets) % self.blocks == self.block)
-        known[mine] = LEAST * self.counts(hashes[mine])
+        """Put the counts of this block's n-grams into ``known``; equal ones are looked up once."""
+        distinct, back = np.unique(hashes & ~np.uint64(255), return_inverse=True)
+        bucket = bucket_of(distinct, self.buckets)
+        mine = np.flatnonzero(bucket % self.blocks == self.block)
+        counts = np.zeros(len(distinct))
+        counts[mine] = LEAST * self.counts(distinct[mine], self.starts[bucket[mine]], self.sizes[bucket[mine]])
+        known += counts[back]
 
 
 def in_context(chance: np.ndarray, words: np.ndarray, pairs: np.ndarray, triples: np.ndarray,
