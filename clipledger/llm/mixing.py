@@ -98,6 +98,22 @@ def _repeated(rows: DataFrame, plan: DataFrame) -> DataFrame:
         "repeats", F.when(F.col("size") > 0, F.col("whole") + extra).otherwise(0).cast("int"))
 
 
+def _numbered_copies(sizes: DataFrame) -> DataFrame:
+    """Rows ``doc_id, source, size`` with repeated ones numbered, so that each has a ``spot`` of its own.
+
+    Equal rows are counted per task, and each count gives its numbers back as
+    rows; no task gathers all copies of a row.
+    """
+    spark = sizes.sparkSession
+    same = ["doc_id", "source", "size", "spot"]
+    counted = (sizes.withColumn("part", F.spark_partition_id()).groupBy(*same, "part").agg(F.count("*").alias("n"))
+               .withColumn("before", F.expr(f"SUM(n) OVER (PARTITION BY {', '.join(same)} ORDER BY part) - n"))
+               .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id", "part"))
+    return (counted.select(*same, F.explode(F.sequence("before", F.col("before") + F.col("n") - 1)).alias("copy"))
+            .withColumn("spot", F.when(F.col("copy") == 0, F.col("spot")).otherwise(
+                F.pmod(F.xxhash64("spot", "copy"), F.lit(SLOTS * SLOTS)))).drop("copy"))
+
+
 def mix(docs: DataFrame, weigh=cyclic_weights, max_epochs: float = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
     """How often the mix repeats every document: ``repeats``, and ``taken`` words.
 
@@ -106,17 +122,21 @@ def mix(docs: DataFrame, weigh=cyclic_weights, max_epochs: float = MAX_EPOCHS, s
     that come first by a seeded hash, until their words come nearest to the
     fraction.  Reruns agree, as the hash covers only the row's id and size.
     Texts that are NULL or empty have size 0 and are never taken.  Rows that
-    repeat an id and size are taken alike.  Other columns are ignored.
+    repeat an id and size each have a place of their own in that order.  Other
+    columns are ignored.
     """
-    rows = keep(docs.select("doc_id", "source", *[c.alias(name) for name, c in _sized(
-        F.col("text"), F.col("doc_id"), seed).items()]), "mixing")
+    rows = keep(_numbered_copies(docs.select("doc_id", "source", *[c.alias(name) for name, c in _sized(
+        F.col("text"), F.col("doc_id"), seed).items()])), "mixing")
     return _repeated(rows, plan_sources(rows, weigh, max_epochs)).select(
         "doc_id", "source", "size", "source_size", "target", "repeats", (F.col("size") * F.col("repeats")).alias("taken"))
 
 
 def repeat_documents(docs: DataFrame, weigh=cyclic_weights, max_epochs: float = MAX_EPOCHS,
                      seed: int = SEED) -> DataFrame:
-    """The mix itself: every document as often as ``mix`` takes it, with its columns."""
+    """The mix itself: every document as often as ``mix`` takes it, with its columns.
+
+    Rows that repeat an id and size are taken alike here.
+    """
     rows = keep(docs.select("source", *[c.alias(name) for name, c in _sized(
         F.col("text"), F.col("doc_id"), seed).items()]), "mixing")
     sized = packed(docs).withColumns({"source": F.col("row.source"), **_sized(F.col("text"), F.col("row.doc_id"), seed)})

@@ -148,13 +148,17 @@ class Tagger:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> list[tuple[str, int]]:
-    """At most FITTED_ROWS toxic and as many clean training texts, picked by a hash of their ids."""
+    """At most FITTED_ROWS toxic and as many clean training texts, picked by a hash of their ids.
+
+    An id on several rows gives one text, the last in byte order.
+    """
     known = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
              .where(F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS != 0))
     order = F.xxhash64("doc_id")
     picked = known.where("toxic = 1").orderBy(order).limit(FITTED_ROWS).unionByName(
         known.where("toxic = 0").orderBy(order).limit(FITTED_ROWS))
     rows = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(picked), "doc_id")
+    rows = rows.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     return sorted((row["text"], int(row["toxic"])) for row in rows.select("text", "toxic").toLocalIterator())
 
 
