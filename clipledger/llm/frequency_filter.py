@@ -24,13 +24,15 @@ class LogFrequencyFilter:
     """Bloom filter of (n-gram, level) entries, each marked within one 64-bit word."""
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray) -> None:
-        levels = 1 + np.floor(np.log(counts) / np.log(BASE) + 1e-9).astype(np.int64)
+        parts = [slice(at, at + PUT) for at in range(0, len(hashes), PUT)]
+        levels = np.empty(len(hashes), np.uint8)
+        for part in parts:
+            levels[part] = 1 + np.floor(np.log(counts[part]) / np.log(BASE) + 1e-9)
         self.top = int(levels.max(initial=0))
-        self.bits = np.zeros(1 + int(levels.sum()) * ENTRY_BITS // 64, np.uint64)
-        for level in range(1, self.top + 1):
-            entries = hashes[levels >= level]
-            for at in range(0, len(entries), PUT):
-                spot, marks = self.entry(entries[at:at + PUT], level)
+        self.bits = np.zeros(1 + int(levels.sum(dtype=np.int64)) * ENTRY_BITS // 64, np.uint64)
+        for part in parts:
+            for level in range(1, int(levels[part].max()) + 1):
+                spot, marks = self.entry(hashes[part][levels[part] >= level], level)
                 np.bitwise_or.at(self.bits, scaled(spot, len(self.bits)), marks)
 
     @staticmethod

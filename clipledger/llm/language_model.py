@@ -24,17 +24,17 @@ from pyspark.sql import functions as F
 
 from clipledger.llm.frequency_filter import LogFrequencyFilter
 from clipledger.llm.text import keep, lowered_words, mixed, read_documents, signed, text_bytes, word_hashes
-from clipledger.llm.word_context import BUCKET, ContextFilter, context_hashes, filter_pieces, in_context
+from clipledger.llm.word_context import BUCKET, ContextFilter, bucket_of, context_hashes, filter_pieces, in_context
 
 #: Letters of the longest n-gram.
 ORDER = 5
 #: Weight of the shorter n-gram's probability, in counts.
 PRIOR = 5.0
 #: Words, and bytes of the context filter, that a task holds at once; more are read block by block.
-BLOCK_WORDS = 4_000_000
-BLOCK_BYTES = 64 << 20
+BLOCK_WORDS = 1_000_000
+BLOCK_BYTES = 16 << 20
 #: Documents scored together, which bounds how often the blocks are read.
-SCORED = 2000
+SCORED = 1000
 #: Distinct words a training task gathers before it passes them on.
 GATHERED = 500_000
 #: Every tenth document by checksum of its id is held out.
@@ -117,11 +117,9 @@ def _letter_counts(words: DataFrame) -> DataFrame:
 
 
 def _collected(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes in ascending order and their counts, of a table whose size has been checked."""
+    """Hashes and their counts, of a table whose size has been checked."""
     table = rows.select("hash", "n").toArrow()
-    hashes = table.column("hash").to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    return hashes[order], table.column("n").to_numpy()[order]
+    return table.column("hash").to_numpy().view(np.uint64), table.column("n").to_numpy()
 
 
 def _read(block: Broadcast):
@@ -135,7 +133,9 @@ class _KnownWords:
     """Exact counts and the filter of one block of the training words."""
 
     def __init__(self, words: DataFrame) -> None:
-        self.hashes, self.exact = _collected(words)
+        hashes, exact = _collected(words)
+        order = np.argsort(hashes)
+        self.hashes, self.exact = hashes[order], exact[order]
         self.filter = LogFrequencyFilter(self.hashes, self.exact)
 
     def add_counts(self, hashes: np.ndarray, exact: np.ndarray, seen: np.ndarray) -> None:
@@ -171,7 +171,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     buckets = 1 + 2 * total // BUCKET
     pieces = keep(filter_pieces(docs.where(~out), buckets, END), "language_model")
     blocks = 1 + pieces.agg(F.coalesce(F.sum(F.length("bits")), F.lit(0))).first()[0] // BLOCK_BYTES
-    contexts = [context.broadcast(ContextFilter(pieces.where(F.col("bucket") % blocks == block).toArrow(), buckets, block, blocks))
+    contexts = [context.broadcast(ContextFilter(pieces.where(F.expr(f"bucket * {blocks} div {buckets} = {block}")).toArrow(), buckets, block, blocks))
                 for block in range(blocks)]
 
     def word_scores(vocabulary: list[bytes], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -197,13 +197,20 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 starts = np.cumsum(lengths) - lengths
                 hashes = word_hashes(vocabulary)
                 exact, seen, chance = word_scores(vocabulary, hashes)
-                grams = context_hashes(hashes[tokens], starts)
-                counts = [np.zeros(len(tokens)) for _ in grams]
-                for block in contexts:
+                # Equal pairs and triples are looked up once.
+                grams = [np.unique(gram, return_inverse=True) for gram in context_hashes(hashes[tokens], starts)]
+                counts = [np.zeros(len(asked)) for asked, _ in grams]
+                # Sorted hashes lie in order of their blocks.
+                cuts = [np.searchsorted(bucket_of(asked, buckets) * len(contexts) // buckets, np.arange(len(contexts) + 1))
+                        for asked, _ in grams]
+                for i, block in enumerate(contexts):
                     found = _read(block)
-                    for gram, n in zip(grams, counts, strict=True):
-                        found.add_counts(gram, n)
-                score = in_context(chance[tokens], seen[tokens], *counts, starts) / np.log(10)
+                    for (asked, _), n, cut in zip(grams, counts, cuts, strict=True):
+                        found.add_counts(asked[cut[i]:cut[i + 1]], n[cut[i]:cut[i + 1]])
+                    del found
+                pairs, triples = (n[back] for (_, back), n in zip(grams, counts, strict=True))
+                del grams, counts
+                score = in_context(chance[tokens], seen[tokens], pairs, triples, starts) / np.log(10)
                 base = np.log10((exact + 0.1) / (total + 0.1 * (distinct + 1)))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("held_out"), pa.array(lengths),

@@ -97,7 +97,7 @@ def filter_pieces(docs: DataFrame, buckets: int, end: bytes) -> DataFrame:
 
 
 class ContextFilter(LogFrequencyFilter):
-    """The pieces of every ``blocks``-th bucket, from ``block`` on, read as one filter."""
+    """The pieces of one of ``blocks`` ranges of buckets, read as one filter."""
 
     def __init__(self, pieces: pa.Table, buckets: int, block: int, blocks: int) -> None:
         self.buckets, self.block, self.blocks = buckets, block, blocks
@@ -111,13 +111,12 @@ class ContextFilter(LogFrequencyFilter):
         self.starts[bucket] = np.uint64(1) + np.cumsum(lengths, dtype=np.uint64) - lengths
 
     def add_counts(self, hashes: np.ndarray, known: np.ndarray) -> None:
-        """Put the counts of this block's n-grams into ``known``; equal ones are looked up once."""
-        distinct, back = np.unique(hashes & ~np.uint64(255), return_inverse=True)
-        bucket = bucket_of(distinct, self.buckets)
-        mine = np.flatnonzero(bucket % self.blocks == self.block)
-        counts = np.zeros(len(distinct))
-        counts[mine] = LEAST * self.counts(distinct[mine], self.starts[bucket[mine]], self.sizes[bucket[mine]])
-        known += counts[back]
+        """Put the counts of this block's n-grams into ``known``."""
+        hashes = hashes & ~np.uint64(255)
+        bucket = bucket_of(hashes, self.buckets)
+        mine = np.flatnonzero(bucket * self.blocks // self.buckets == self.block)
+        bucket = bucket[mine]
+        known[mine] = LEAST * self.counts(hashes[mine], self.starts[bucket], self.sizes[bucket])
 
 
 def in_context(chance: np.ndarray, words: np.ndarray, pairs: np.ndarray, triples: np.ndarray,
