@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 from clipledger.sinks.tables import replace_folder
 
+#: Rows that one task arranges when a table outgrows the session's shuffle partitions.
+TASK_ROWS = 200_000
+
 
 def compact(df: DataFrame, location: str, partition_by: Sequence[str],
             max_records_per_file: int | None = 5_000_000) -> None:
@@ -67,6 +70,15 @@ def z_value(columns: Sequence[str], bounds: dict, bits: int) -> Column:
     return z
 
 
+def _range_tasks(df: DataFrame) -> int | None:
+    """Number of ranges for a table too large for the session's shuffle partitions, else None.
+
+    Adaptive execution merges small ranges but never splits a large one.
+    """
+    needed = -(-df.count() // TASK_ROWS)
+    return needed if needed > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def cluster(df: DataFrame, location: str, partition_by: Sequence[str],
             columns: Sequence[str] = ("channel_id",), files: int | None = None,
             max_records_per_file: int | None = 5_000_000, bits: int = 8,
@@ -76,8 +88,9 @@ def cluster(df: DataFrame, location: str, partition_by: Sequence[str],
     One column: range partitioning on (partition key, column, row hash), then
     a sort within each task.  Several columns: the same on their Z-order value.
     ``files`` fixes the number of writing tasks; by default adaptive execution
-    sizes them from the data.
+    sizes them from the data, and a large table gets more of them by its rows.
     """
+    files = files or _range_tasks(df)
     keyed = df.withColumn("_tie", F.xxhash64(*[F.col(c) for c in df.columns]))
     if len(columns) == 1:
         order = [*partition_by, columns[0], "_tie"]

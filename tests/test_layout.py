@@ -99,3 +99,13 @@ def test_cluster_spreads_a_hot_channel_over_several_files(spark, scratch):
     assert len(hot_files) > 1
     for (lo1, hi1), (lo2, hi2) in zip(ranges, ranges[1:]):
         assert hi1 <= lo2
+
+
+def test_cluster_gives_a_large_table_more_tasks(spark, scratch):
+    df = spark.range(2_400_000).select(F.format_string("c%04d", F.col("id") % 5000).alias("channel_id"),
+                                       F.lit("p").alias("partition_dt"), "id")
+    layout.cluster(df, f"{scratch}/c", KEY, ["channel_id"])
+    files = layout.file_layout(spark.read.parquet(f"{scratch}/c"), KEY)
+    total, largest = files.agg(F.sum("rows"), F.max("rows")).first()
+    assert total == 2_400_000
+    assert largest < 1.4 * layout.TASK_ROWS
